@@ -19,7 +19,7 @@ DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def parse_date_text(c: Column | str, formats=DATE_FORMATS, allow_time: bool = True) -> Column:
     """The first layout that parses the stripped text; null for anything else."""
     s = strip_ws(F.col(c) if isinstance(c, str) else c)
-    parsed = [F.try_to_date(s, F.lit(fmt)) for fmt in formats]
+    parsed = [F.try_to_date(s, fmt) for fmt in formats]
     if allow_time:
         parsed.append(F.to_date(F.try_to_timestamp(s, F.lit(DATETIME_FORMAT))))
     return F.coalesce(*parsed)

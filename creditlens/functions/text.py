@@ -57,17 +57,18 @@ def number_from_text(c: Column | str) -> Column:
     return F.when(is_number_text(col), F.regexp_replace(col, ",", "").try_cast("double"))
 
 
-def unquote_csv_field(c: Column | str) -> Column:
-    """Strip a field, remove surrounding double quotes, undo doubled quotes, strip again."""
-    s = strip_ws(c)
+def unquote_stripped(c: Column | str) -> Column:
+    """For an already stripped field: remove surrounding double quotes, undo doubled quotes
+    inside them and strip the content again.  Unquoted text is returned unchanged."""
+    s = _col(c)
     quoted = s.startswith('"') & s.endswith('"') & (F.length(s) >= 2)
     inner = F.regexp_replace(s.substr(F.lit(2), F.length(s) - 2), '""', '"')
-    return strip_ws(F.when(quoted, inner).otherwise(s))
+    return F.when(quoted, strip_ws(inner)).otherwise(s)
 
 
 def clean_upload_field(c: Column | str) -> Column:
-    """An uploaded CSV field as clean text: unquoted, stripped, missing tokens as null."""
-    return null_if_token(unquote_csv_field(c))
+    """An uploaded CSV field as clean text: stripped, unquoted, missing tokens as null."""
+    return null_if_token(unquote_stripped(strip_ws(c)))
 
 
 def _col(c: Column | str) -> Column:

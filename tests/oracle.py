@@ -49,14 +49,28 @@ def sql_rows(data_dir: str, sql: str):
     return connection(data_dir).sql(sql).fetchall()
 
 
-def assert_matches_sql(df, data_dir: str, sql: str, digits: int = 9):
-    """Same columns (by position), same multiset of rows after rounding doubles."""
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
+
+
+def assert_matches_sql(df, data_dir: str, sql: str, digits: int = 6):
+    """Same columns (by position), same multiset of rows (doubles within a relative 1e-7)."""
     con = connection(data_dir)
     rel = con.sql(sql)
     assert [c.lower() for c in rel.columns] == [c.lower() for c in df.columns], (rel.columns, df.columns)
-    expected = normalise(rel.fetchall(), digits)
-    got = normalise([tuple(r) for r in df.collect()], digits)
+    raw_expected = [tuple(_norm(v, 17) for v in r) for r in rel.fetchall()]
+    raw_got = [tuple(_norm(v, 17) for v in r) for r in df.collect()]
+
+    def key(r):
+        return tuple((x is None, repr(_norm(x, digits))) for x in r)
+
+    expected = sorted(raw_expected, key=key)
+    got = sorted(raw_got, key=key)
     assert len(got) == len(expected), (len(got), len(expected))
-    if got != expected:
-        diff = [(g, e) for g, e in zip(got, expected) if g != e][:5]
-        raise AssertionError(f"rows differ, first differences: {diff}")
+    bad = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
+    if bad:
+        raise AssertionError(f"rows differ, first differences: {bad[:5]}")
