@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from creditlens.plans import profiles, sales, scores, survey, uploads
+from creditlens.plans import preprocessing, profiles, sales, scores, survey, uploads
 
 JOBS = {
     # survey responses
@@ -62,4 +62,19 @@ JOBS = {
     "monthly_score_drift": scores.monthly_score_drift,
     "score_histogram": scores.score_histogram,
     "calibration_by_decile": scores.calibration_by_decile,
+    # preprocessing and feature selection
+    "preprocess_survey": preprocessing.preprocess_survey,
+    "fitted_preprocessing_state": preprocessing.fitted_preprocessing_state,
+    "impute_mean": preprocessing.impute_mean,
+    "impute_category": preprocessing.impute_category,
+    "standard_scale": preprocessing.standard_scale,
+    "label_encode": preprocessing.label_encode,
+    "inverse_transform": preprocessing.inverse_transform,
+    "apply_saved_encoders": preprocessing.apply_saved_encoders,
+    "prepare_for_scoring": preprocessing.prepare_for_scoring,
+    "synthesize_pair_features": preprocessing.synthesize_pair_features,
+    "pair_arithmetic_long": preprocessing.pair_arithmetic_long,
+    "drop_target_correlated": preprocessing.drop_target_correlated,
+    "top_features": preprocessing.top_features,
+    "select_k_best_mi": preprocessing.select_k_best_mi,
 }
