@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from creditlens.plans import preprocessing, profiles, sales, scores, survey, uploads
+from creditlens.plans import explain, models, preprocessing, profiles, sales, scores, survey, uploads
 
 JOBS = {
     # survey responses
@@ -77,4 +77,25 @@ JOBS = {
     "drop_target_correlated": preprocessing.drop_target_correlated,
     "top_features": preprocessing.top_features,
     "select_k_best_mi": preprocessing.select_k_best_mi,
+    # models
+    "train_random_forest": models.train_random_forest,
+    "train_logistic": models.train_logistic,
+    "train_decision_tree": models.train_decision_tree,
+    "train_gradient_boosting": models.train_gradient_boosting,
+    "train_naive_bayes": models.train_naive_bayes,
+    "train_mlp": models.train_mlp,
+    "train_svm": models.train_svm,
+    "grid_search_cv": models.grid_search_cv,
+    "score_new_responses": models.score_new_responses,
+    "evaluate_held_out": models.evaluate_held_out,
+    "predict_proba_all_classes": models.predict_proba_all_classes,
+    "feature_manifest": models.feature_manifest,
+    "persist_model": models.persist_model,
+    # explanations
+    "impurity_importance": explain.impurity_importance,
+    "permutation_importance": explain.permutation_importance,
+    "tree_shapley_values": explain.tree_shapley_values,
+    "shapley_importance": explain.shapley_importance,
+    "background_shapley": explain.background_shapley,
+    "local_surrogate_explain": explain.local_surrogate_explain,
 }
