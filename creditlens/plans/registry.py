@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from creditlens.plans import explain, models, preprocessing, profiles, sales, scores, survey, uploads
+from creditlens.plans import explain, models, pipeline, preprocessing, profiles, sales, scores, survey, uploads
 
 JOBS = {
     # survey responses
@@ -98,4 +98,6 @@ JOBS = {
     "shapley_importance": explain.shapley_importance,
     "background_shapley": explain.background_shapley,
     "local_surrogate_explain": explain.local_surrogate_explain,
+    # the whole run
+    "train_model_run": pipeline.train_model_run,
 }
