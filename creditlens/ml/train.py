@@ -45,7 +45,8 @@ def estimator(family: str, label: str, n_features: int, n_rows: int | None = Non
     """The MLlib estimator of a family with the credit models' default parameters."""
     common = {"featuresCol": FEATURES_COL, "labelCol": label}
     if family == "random_forest":
-        p = {"numTrees": 100, "maxDepth": 5, "minInstancesPerNode": 1, "featureSubsetStrategy": "sqrt", "seed": 42}
+        p = {"numTrees": 100, "maxDepth": 5, "minInstancesPerNode": 1, "featureSubsetStrategy": "sqrt", "seed": 42,
+             "maxMemoryInMB": 1024}
         p.update(params)
         return RandomForestClassifier(**common, **p)
     if family == "decision_tree":
@@ -78,7 +79,13 @@ def estimator(family: str, label: str, n_features: int, n_rows: int | None = Non
 
 def fit_pipeline(train: DataFrame, features: Sequence[str], label: str, family: str, **params) -> PipelineModel:
     """Fit assembler + classifier on ``train`` (cached for the iterations of the fit)."""
-    data = train.select(*features, F.col(label).cast("double").alias(label)).persist()
+    data = train.select(*features, F.col(label).cast("double").alias(label))
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < parallelism:
+        # A small table written by an adaptive plan may sit in very few files; spread it
+        # over the cluster's cores so every tree-building pass runs in parallel.
+        data = data.repartition(parallelism)
+    data = data.persist()
     try:
         n = data.count() if family in ("logistic_regression", "svm") else None
         est = estimator(family, label, len(features), n, **params)

@@ -17,7 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditlens.sources.tables import bounded_broadcast
+
 DEFAULT_BUCKETS = 64
+# Groups whose cut points and bucket offsets are broadcast; more groups join by shuffle,
+# which then spreads well because there are many keys.
+MAX_BROADCAST_GROUPS = 10_000
 
 
 def _numeric_key(df: DataFrame, name: str) -> Column:
@@ -55,8 +60,11 @@ def prefix_sums(
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds_agg = F.percentile_approx("_bkey", probs, 10 * n_buckets).alias("_bounds")
     if group_cols:
-        # One small row of cut points per group, joined back on the group key.
-        with_bounds = keyed.join(keyed.groupBy(*group_cols).agg(bounds_agg), group_cols, "inner")
+        # One small row of cut points per group.  Groups may be few (a 0/1 label), so a
+        # shuffle join on the group key would send each group to one task: the cut points
+        # are broadcast instead, after checking how many groups there are.
+        cut_points = keyed.groupBy(*group_cols).agg(bounds_agg)
+        with_bounds = keyed.join(bounded_broadcast(cut_points, MAX_BROADCAST_GROUPS), group_cols, "inner")
     else:
         # A single row of cut points: bring it to the driver and inline it as a literal.
         cuts = keyed.agg(bounds_agg).first()["_bounds"] or []
@@ -78,7 +86,7 @@ def prefix_sums(
         "_bucket",
         *[F.coalesce(F.sum(f"_tot_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
     )
-    joined = bucketed.join(offsets, [*group_cols, "_bucket"], "inner")
+    joined = bucketed.join(bounded_broadcast(offsets, MAX_BROADCAST_GROUPS * n_buckets), [*group_cols, "_bucket"], "inner")
     order = [F.col(c).desc() for c in order_cols] if descending else [F.col(c).asc() for c in order_cols]
     w_in = Window.partitionBy(*group_cols, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined.select(

@@ -25,7 +25,7 @@ from creditlens.operators import metrics as M
 from creditlens.operators.sampling import stratified_folds
 from creditlens.plans import preprocessing as PP
 from creditlens.plans import survey as SV
-from creditlens.session import input_key, path_exists, run_dir, work_dir
+from creditlens.session import committed_attempt, derived_table, input_key, new_attempt, run_dir, work_dir
 from creditlens.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
@@ -33,42 +33,52 @@ log = logging.getLogger(__name__)
 MANIFEST = list(S.MODEL_FEATURES)
 LABEL = S.LABEL_COLUMN
 ORIGINAL = [*S.NUMERIC_ANSWERS, *S.CATEGORICAL_ANSWERS]
+SURVEY_TABLES = ("survey_responses",)
 
 
 # ---------------------------------------------------------------- training data
 
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared features, label and split of every distinct response, written once per run.
+    """Prepared features, label and split of every distinct response, written once per input.
 
     Writing it cuts the lineage of preprocessing, splitting and ranking, so the
-    iterative fits read a small table instead of replanning the whole chain.
+    iterative fits and every model job read a small table instead of replanning the chain.
     """
-    state = PP.fit_survey_state(spark, data_dir)
-    prepared = PP.prepared_survey(spark, data_dir, state)
-    split = SV.split_frame(spark, data_dir).select("response_id", "split")
-    frame = prepared.join(split, "response_id").select("response_id", *MANIFEST, LABEL, "split")
-    return write_parquet(frame, f"{run_dir(spark, 'training_frame')}/rows")
+
+    def build() -> DataFrame:
+        state = PP.fit_survey_state(spark, data_dir)
+        prepared = PP.prepared_survey(spark, data_dir, state)
+        split = SV.split_frame(spark, data_dir).select("response_id", "split")
+        return prepared.join(split, "response_id").select("response_id", *MANIFEST, LABEL, "split")
+
+    return derived_table(spark, data_dir, "training_frame", build, SURVEY_TABLES)
 
 
 def model_dir(spark: SparkSession, data_dir: str, family: str) -> str:
-    return work_dir(spark, "models", input_key(data_dir), family)
+    return work_dir(spark, "models", input_key(data_dir, spark, SURVEY_TABLES), family)
 
 
-def trained_bundle(spark: SparkSession, data_dir: str, family: str = "random_forest") -> tuple[ScoringBundle, str]:
-    """The saved bundle of ``family`` trained on the train split; trained and saved if absent."""
-    path = model_dir(spark, data_dir, family)
-    if not path_exists(spark, f"{path}/model"):
+def _saved_bundle(spark: SparkSession, data_dir: str, family: str, rows_filter, name: str | None = None) -> tuple[ScoringBundle, str]:
+    base = model_dir(spark, data_dir, name or family)
+    path = committed_attempt(spark, base, "manifest/_SUCCESS")
+    if path is None:
+        path = new_attempt(base)
         state = PP.fit_survey_state(spark, data_dir)
         rows = training_frame(spark, data_dir)
-        model = T.fit_pipeline(rows.filter(F.col("split") == "train"), MANIFEST, LABEL, family)
+        model = T.fit_pipeline(rows_filter(rows), MANIFEST, LABEL, family)
         ScoringBundle(state, MANIFEST, model).save(spark, path)
         log.info("saved %s bundle to %s", family, path)
     return ScoringBundle.load(spark, path, PP.ORDER), path
 
 
+def trained_bundle(spark: SparkSession, data_dir: str, family: str = "random_forest") -> tuple[ScoringBundle, str]:
+    """The saved bundle of ``family`` trained on the train split; trained and saved if absent."""
+    return _saved_bundle(spark, data_dir, family, lambda rows: rows.filter(F.col("split") == "train"))
+
+
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct responses of the test split with their label."""
-    split = SV.split_frame(spark, data_dir).filter(F.col("split") == "test").select("response_id", LABEL)
+    split = training_frame(spark, data_dir).filter(F.col("split") == "test").select("response_id", LABEL)
     return SV.distinct_survey(spark, data_dir).join(split, "response_id")
 
 
@@ -105,14 +115,9 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score_test(spark, data_dir, "svm")
 
 
-def _all_rows_model(spark: SparkSession, data_dir: str, family: str):
-    path = model_dir(spark, data_dir, f"{family}_all_rows")
-    if not path_exists(spark, f"{path}/model"):
-        state = PP.fit_survey_state(spark, data_dir)
-        rows = training_frame(spark, data_dir)
-        model = T.fit_pipeline(rows, MANIFEST, LABEL, family)
-        ScoringBundle(state, MANIFEST, model).save(spark, path)
-    return ScoringBundle.load(spark, path, PP.ORDER)
+def _all_rows_model(spark: SparkSession, data_dir: str, family: str) -> ScoringBundle:
+    bundle, _ = _saved_bundle(spark, data_dir, family, lambda rows: rows, name=f"{family}_all_rows")
+    return bundle
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,10 +94,10 @@ def quarantine_invalid_responses(spark: SparkSession, data_dir: str) -> DataFram
     flagged = distinct_survey(spark, data_dir).withColumn(
         "failed_columns", quality.failed_columns(S.NUMERIC_RANGES, S.ALLOWED_CODES, S.ANSWERS)
     )
-    out = run_dir(spark, "quarantine_invalid_responses")
-    write_parquet(flagged.filter(F.size("failed_columns") == 0).drop("failed_columns"), f"{out}/accepted")
-    quarantine = write_parquet(flagged.filter(F.size("failed_columns") > 0), f"{out}/quarantine")
-    return quarantine.select("response_id", "failed_columns")
+    # One pass writes both tables: status=accepted and status=quarantine.
+    status = F.when(F.size("failed_columns") > 0, "quarantine").otherwise("accepted")
+    written = write_parquet(flagged.withColumn("status", status), run_dir(spark, "quarantine_invalid_responses"), ["status"])
+    return written.filter(F.col("status") == "quarantine").select("response_id", "failed_columns")
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,12 +63,17 @@ def parsed_uploads(spark: SparkSession, data_dir: str) -> U.ParsedUploads:
 def ingest_survey_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, clean and label all uploads; write the cleaned table and the quarantine.
 
-    Returns the cleaned table read back; label counts of it are logged.
+    Lines are parsed once and written once, split by whether they are returned; the
+    quarantine (wrong field count, or a value that is not a number) is read from the
+    written lines.  Returns the cleaned table; its label counts are logged.
     """
     parsed = parsed_uploads(spark, data_dir)
     out = run_dir(spark, "ingest_survey_uploads")
-    cleaned = write_parquet(parsed.cleaned, f"{out}/cleaned")
-    write_parquet(parsed.quarantine, f"{out}/quarantine")
+    # Partition values read back as text; ``returned`` is turned back into a boolean.
+    lines = write_parquet(parsed.lines, f"{out}/lines", partition_by=["returned"])
+    written = U.ParsedUploads(lines.withColumn("returned", F.col("returned").cast("boolean")), parsed.columns)
+    write_parquet(written.quarantine, f"{out}/quarantine")
+    cleaned = written.cleaned
     counts = cleaned.groupBy(S.LABEL_COLUMN).agg(F.count(F.lit(1)).alias("n")).collect()
     log.info("ingest_survey_uploads label counts: %s", {r[0]: r[1] for r in counts})
     return cleaned

@@ -11,7 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _APP_FOLDER = "creditlens"
 
@@ -44,9 +44,58 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return work_dir(spark, "runs", job, uuid.uuid4().hex)
 
 
-def input_key(path: str) -> str:
-    """A short stable key for an input folder, used to find models trained on it."""
-    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
+def input_key(path: str, spark: SparkSession | None = None, tables=()) -> str:
+    """A short key for an input folder (and the state of the listed tables in it).
+
+    With ``tables``, the key also covers each table's size and modification time, so
+    derived tables and models saved under the key are rebuilt when the input changes.
+    """
+    parts = [path.rstrip("/")]
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for name in tables:
+            p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}.parquet")
+            fs = p.getFileSystem(conf)
+            if fs.exists(p):
+                summary = fs.getContentSummary(p)
+                parts.append(f"{name}:{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
+def committed_attempt(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """The first attempt folder below ``base`` whose ``marker`` file exists, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    for status in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
+        attempt = f"{base}/{status.getPath().getName()}"
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{attempt}/{marker}")):
+            return attempt
+    return None
+
+
+def new_attempt(base: str) -> str:
+    """A fresh attempt folder below ``base``; an unfinished earlier attempt is left alone."""
+    return f"{base}/{uuid.uuid4().hex}"
+
+
+def derived_table(spark: SparkSession, data_dir: str, name: str, build, tables=()) -> DataFrame:
+    """A table derived from ``data_dir``, written once per input state and read afterwards.
+
+    Jobs that share an expensive derivation (the stratified split, the prepared
+    training rows) read the same written table instead of recomputing it.  Each write
+    goes to a new attempt folder and only a committed attempt is read, so an attempt cut
+    short by a failure is never read and never deleted.
+    """
+    base = work_dir(spark, "derived", input_key(data_dir, spark, tables), name)
+    path = committed_attempt(spark, base)
+    if path is None:
+        path = new_attempt(base)
+        build().write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.dates import parse_date_text
 from creditlens.functions.labels import at_least
+from creditlens.sources.tables import bounded_broadcast
 from creditlens.functions.text import (
     CSV_SEPARATOR,
     is_number_text,
@@ -28,6 +29,10 @@ from creditlens.functions.text import (
 
 BOM = "﻿"
 
+# Size checks before broadcasting per-upload rows and the alias map.
+MAX_BROADCAST_UPLOADS = 200_000
+MAX_ALIASES = 100_000
+
 # Layouts of the collection date in upload files.
 COLLECTED_ON_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
 
@@ -53,7 +58,8 @@ def header_map(uploads: DataFrame, aliases: DataFrame) -> DataFrame:
         "upload_id", F.posexplode(F.split(line_text(), ",", -1)).alias("position", "raw")
     )
     named = headers.select("upload_id", "position", strip_ws("raw").alias("header"))
-    mapped = named.join(alias_map(aliases).withColumnRenamed("alias", "header"), "header", "left").select(
+    names = bounded_broadcast(alias_map(aliases).withColumnRenamed("alias", "header"), MAX_ALIASES)
+    mapped = named.join(names, "header", "left").select(
         "upload_id",
         F.col("position").cast("int").alias("position"),
         "header",
@@ -106,7 +112,9 @@ def data_lines(uploads: DataFrame) -> DataFrame:
 
 def picked_fields(lines: DataFrame, layout: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Lines joined to their upload's layout, with each wanted column as clean text (or null)."""
-    joined = lines.join(layout, "upload_id", "inner")
+    # One upload may hold a large share of all lines: its layout row is broadcast (when the
+    # number of uploads allows), so lines are never shuffled by upload.
+    joined = lines.join(bounded_broadcast(layout, MAX_BROADCAST_UPLOADS), "upload_id", "inner")
     raw = joined.select(
         "upload_id",
         "line_no",
@@ -141,8 +149,20 @@ class UploadSpec:
 
 @dataclass(frozen=True)
 class ParsedUploads:
-    cleaned: DataFrame
-    quarantine: DataFrame
+    """Every data line once, typed, with ``returned`` (field count matches) and ``reason``
+    (null, ``field_count`` or ``bad_number:<columns>``); the cleaned rows and the
+    quarantine are views of it, so one parse serves both."""
+
+    lines: DataFrame
+    columns: tuple
+
+    @property
+    def cleaned(self) -> DataFrame:
+        return self.lines.filter("returned").select(*self.columns)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.lines.filter(F.col("reason").isNotNull()).select("upload_id", "line_no", "reason")
 
 
 def parse_uploads(uploads: DataFrame, aliases: DataFrame, spec: UploadSpec, skip_redelivered: bool = True) -> ParsedUploads:
@@ -156,7 +176,7 @@ def parse_uploads(uploads: DataFrame, aliases: DataFrame, spec: UploadSpec, skip
     layout = layouts(header, spec.columns)
     lines = data_lines(uploads)
     if skip_redelivered:
-        lines = lines.join(first_deliveries(uploads), "upload_id", "left_semi")
+        lines = lines.join(bounded_broadcast(first_deliveries(uploads), MAX_BROADCAST_UPLOADS), "upload_id", "left_semi")
     fields = picked_fields(lines, layout, spec.columns)
 
     bad_number = F.filter(
@@ -174,16 +194,19 @@ def parse_uploads(uploads: DataFrame, aliases: DataFrame, spec: UploadSpec, skip
         *[F.col(c) for c in spec.categorical],
     ).withColumn(spec.label, at_least(spec.label_source, spec.threshold))
 
-    cleaned = typed.filter("_width_ok").select(
-        F.col("upload_id").cast("bigint"), F.col("line_no").cast("int"), *spec.columns, spec.label
+    reason = (
+        F.when(~F.col("_width_ok"), F.lit("field_count"))
+        .when(F.size("_bad_numbers") > 0, F.concat(F.lit("bad_number:"), F.array_join("_bad_numbers", ",")))
     )
-    reason = F.when(~F.col("_width_ok"), F.lit("field_count")).otherwise(
-        F.concat(F.lit("bad_number:"), F.array_join("_bad_numbers", ","))
+    lines = typed.select(
+        F.col("upload_id").cast("bigint").alias("upload_id"),
+        F.col("line_no").cast("int").alias("line_no"),
+        *spec.columns,
+        spec.label,
+        F.col("_width_ok").alias("returned"),
+        reason.alias("reason"),
     )
-    quarantine = typed.filter(~F.col("_width_ok") | (F.size("_bad_numbers") > 0)).select(
-        "upload_id", "line_no", reason.alias("reason")
-    )
-    return ParsedUploads(cleaned, quarantine)
+    return ParsedUploads(lines, ("upload_id", "line_no", *spec.columns, spec.label))
 
 
 def numeric_text_report(uploads: DataFrame, aliases: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -231,7 +254,9 @@ def repeated_uploads(uploads: DataFrame) -> DataFrame:
         .filter(F.col("upload_id") != F.col("original_upload_id"))
         .select("upload_id", "original_upload_id", "n_lines")
     )
-    cand_lines = uploads.select("upload_id", "line_no", "line").join(candidates, "upload_id")
+    cand_lines = uploads.select("upload_id", "line_no", "line").join(
+        bounded_broadcast(candidates, MAX_BROADCAST_UPLOADS), "upload_id"
+    )
     orig_lines = uploads.select(
         F.col("upload_id").alias("original_upload_id"), "line_no", F.col("line").alias("_orig_line")
     )

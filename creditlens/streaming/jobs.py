@@ -172,13 +172,12 @@ def run_upload_ingest(spark: SparkSession, landing_dir: str, work: str, schema,
     """Ingest newly arrived upload files; each upload's lines arrive together in one landing write.
 
     A durable registry of processed file names (written last in every batch) decides
-    which uploads repeat an earlier file; cleaned rows and quarantined lines are
-    appended per batch id, so a replayed batch neither loses nor repeats a line.
+    which uploads repeat an earlier file; parsed lines (cleaned rows and quarantined
+    lines, with their reason) are appended per batch id, so a replayed batch neither
+    loses nor repeats a line.
     """
-    registry_dir, cleaned_dir, quarantine_dir = f"{work}/registry", f"{work}/cleaned", f"{work}/quarantine"
-    write_cleaned, write_quarantine, write_registry = (
-        batch_writer(cleaned_dir), batch_writer(quarantine_dir), batch_writer(registry_dir)
-    )
+    registry_dir, lines_dir = f"{work}/registry", f"{work}/lines"
+    write_lines, write_registry = batch_writer(lines_dir), batch_writer(registry_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = batch.filter(F.col("line_no") == 0).select("file_name", "upload_id", "received_at")
@@ -186,8 +185,8 @@ def run_upload_ingest(spark: SparkSession, landing_dir: str, work: str, schema,
         first = U.first_deliveries(batch).join(files, "upload_id").join(seen, "file_name", "left_anti")
         fresh = batch.join(first.select("upload_id"), "upload_id", "left_semi")
         parsed = U.parse_uploads(fresh, aliases, spec, skip_redelivered=False)
-        write_cleaned(parsed.cleaned, batch_id)
-        write_quarantine(parsed.quarantine, batch_id)
+        # Every parsed line once (returned rows and quarantined lines), then the registry.
+        write_lines(parsed.lines, batch_id)
         write_registry(first.select("file_name", "upload_id", "received_at"), batch_id)
 
     stream = landing_stream(spark, landing_dir, schema)
@@ -201,9 +200,14 @@ def run_upload_ingest(spark: SparkSession, landing_dir: str, work: str, schema,
 
 
 def upload_ingest_result(spark: SparkSession, work: str, spec: U.UploadSpec) -> DataFrame:
-    cols = ["upload_id", "line_no", *spec.columns, spec.label]
+    """The cleaned table: every returned line of all processed uploads."""
     from creditlens.session import path_exists
 
-    if not path_exists(spark, f"{work}/cleaned"):
+    if not path_exists(spark, f"{work}/lines"):
         raise ValueError("no upload has been ingested yet")
-    return spark.read.parquet(f"{work}/cleaned").select(*cols)
+    return U.ParsedUploads(spark.read.parquet(f"{work}/lines"), ("upload_id", "line_no", *spec.columns, spec.label)).cleaned
+
+
+def upload_quarantine_result(spark: SparkSession, work: str) -> DataFrame:
+    """The quarantine: lines with a wrong field count or a value that is not a number."""
+    return spark.read.parquet(f"{work}/lines").filter(F.col("reason").isNotNull()).select("upload_id", "line_no", "reason")
