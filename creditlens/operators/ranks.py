@@ -1,7 +1,9 @@
 """Exact ranks and running totals that never funnel a whole group into one task.
 
-A window partitioned by a 0/1 label, or a global window, runs in one or two tasks.  Here
-the ordered key is first cut into ``n_buckets`` ranges per group at approximate
+A window partitioned by a 0/1 label, or a global window, runs in one or two tasks.
+Row numbers therefore come from a range-partitioned sort on the full key
+(``row_numbers``).  Running totals over a key use bucketed prefix sums
+(``prefix_sums``): the ordered key is first cut into ``n_buckets`` ranges per group at approximate
 quantiles (``percentile_approx``), so a bucket holds about ``1 / n_buckets`` of a group.
 Bucket totals form a small table whose exclusive prefix sums give each bucket's offset;
 the running total inside a bucket is a window partitioned by (group, bucket).  The
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditlens.session import checkpoint_root
 from creditlens.sources.tables import bounded_broadcast
 
 DEFAULT_BUCKETS = 64
@@ -103,12 +106,30 @@ def row_numbers(
     *,
     name: str = "row_id",
     descending: bool = False,
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Dense 0-based row numbers in ``order_cols`` order within each group (total order required)."""
-    ones = df.withColumn("_one", F.lit(1).cast("long"))
-    ranked = prefix_sums(ones, group_cols, order_cols, ["_one"], descending=descending, n_buckets=n_buckets)
-    return ranked.withColumn(name, F.col("_one_cum") - 1).drop("_one", "_one_cum")
+    """Dense 0-based row numbers in ``order_cols`` order within each group (total order required).
+
+    The rows are range-partitioned and sorted on the full key (group, order): Spark
+    samples the whole composite key, so even a group or a tied value holding a third of
+    all rows is spread over many partitions.  The sorted rows get their partition id and
+    position, and are checkpointed so that both passes below see the same partitions.
+    Per (partition, group) counts form a small table whose prefix sums give each
+    partition's offset within its group; a row's number is that offset plus its
+    position inside the partition.
+    """
+    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
+    sorted_rows = df.orderBy(*[F.col(c).asc() for c in group_cols], *keys)
+    tagged = sorted_rows.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
+    counts = tagged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = (
+        Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group_cols, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # One offset row per (partition, group) that occurs: at most partitions + groups rows.
+    joined = tagged.join(bounded_broadcast(offsets, MAX_BROADCAST_GROUPS * DEFAULT_BUCKETS), ["_pid", *group_cols])
+    return joined.select(*df.columns, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("long").alias(name))
 
 
 def largest_remainder_quotas(counts: dict, share: float, total_round=None) -> dict:
