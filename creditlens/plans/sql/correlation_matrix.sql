@@ -12,7 +12,7 @@ pairs AS (
   FROM long a JOIN long b USING (response_id)
   GROUP BY 1, 2
 )
-SELECT column_a, column_b, n AS n_pairs,
+SELECT column_a, column_b, CAST(n AS BIGINT) AS n_pairs,
        CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN
             CASE WHEN column_a = column_b THEN 1.0 ELSE sxy / sqrt(sxx * syy) END END AS r
 FROM pairs
