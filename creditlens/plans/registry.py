@@ -33,6 +33,7 @@ JOBS = {
     "check_numeric_text": uploads.check_numeric_text,
     "ingest_survey_uploads": uploads.ingest_survey_uploads,
     "reupload_detection": uploads.reupload_detection,
+    "upload_quarantine_report": uploads.upload_quarantine_report,
     # business profiles
     "owner_age_years": profiles.owner_age_years,
     "business_tenure_years": profiles.business_tenure_years,
@@ -62,6 +63,7 @@ JOBS = {
     "monthly_score_drift": scores.monthly_score_drift,
     "score_histogram": scores.score_histogram,
     "calibration_by_decile": scores.calibration_by_decile,
+    "score_stability_index": scores.score_stability_index,
     # preprocessing and feature selection
     "preprocess_survey": preprocessing.preprocess_survey,
     "fitted_preprocessing_state": preprocessing.fitted_preprocessing_state,

@@ -140,3 +140,38 @@ def calibration_by_decile(spark: SparkSession, data_dir: str, n_bins: int = 10)
         F.avg("probability").alias("mean_probability"),
         F.avg(F.col("actual").cast("double")).alias("observed_rate"),
     )
+
+
+def score_stability_index(spark: SparkSession, data_dir: str, n_bins: int = 10, floor: float = 1e-4) -> DataFrame:
+    """Population stability index of each model version's live scores, month by month.
+
+    The reference distribution is the version's test-set probabilities in ten equal bins;
+    each live month is binned the same way.  PSI = sum over bins of (live - test) *
+    ln(live / test), with shares floored at ``floor`` so empty bins stay finite.  Values
+    above about 0.25 are commonly read as a shifted population.
+    """
+    rows = scores(spark, data_dir).filter(F.col("probability").isNotNull())
+    binned = rows.select(
+        *VERSION, "dataset", F.trunc("scored_at", "month").alias("month"), equal_width_bin(F.col("probability"), n_bins).alias("bin")
+    )
+    test = binned.filter(F.col("dataset") == "test").groupBy(*VERSION, "bin").agg(F.count(F.lit(1)).alias("n"))
+    test = test.withColumn("p_test", F.col("n") / F.sum("n").over(Window.partitionBy(*VERSION))).drop("n")
+    live = binned.filter(F.col("dataset") == "live").groupBy(*VERSION, "month", "bin").agg(F.count(F.lit(1)).alias("n"))
+    months = live.groupBy(*VERSION, "month").agg(F.sum("n").alias("n_live"))
+    grid = months.select(*VERSION, "month", "n_live", F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"))
+    cells = (
+        grid.join(live, [*VERSION, "month", "bin"], "left")
+        .join(test, [*VERSION, "bin"], "inner")
+        .select(
+            *VERSION,
+            "month",
+            "n_live",
+            F.greatest(F.coalesce(F.col("n"), F.lit(0)) / F.col("n_live"), F.lit(floor)).alias("p_live"),
+            F.greatest(F.col("p_test"), F.lit(floor)).alias("p_test"),
+        )
+    )
+    return cells.groupBy(*VERSION, "month").agg(
+        F.first("n_live").cast("bigint").alias("n_live"),
+        F.sum((F.col("p_live") - F.col("p_test")) * F.log(F.col("p_live") / F.col("p_test"))).alias("psi"),
+    )
+

@@ -82,3 +82,30 @@ def ingest_survey_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def reupload_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads that repeat an earlier file (same name, identical lines), with the original."""
     return U.repeated_uploads(read_table(spark, data_dir, "survey_uploads"))
+
+
+def upload_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines per upload and reason, with the file name, for sending back to offices.
+
+    A line with a wrong field count has reason ``field_count``; a line with values that
+    are not numbers has one reason ``bad_number:<column>`` per failing column.
+    """
+    uploads, _ = _inputs(spark, data_dir)
+    lines = parsed_uploads(spark, data_dir).lines.filter(F.col("reason").isNotNull())
+    reasons = lines.select(
+        "upload_id",
+        "line_no",
+        F.explode(
+            F.when(F.col("reason") == "field_count", F.array(F.lit("field_count"))).otherwise(
+                F.transform(F.split(F.regexp_replace("reason", "^bad_number:", ""), ","), lambda c: F.concat(F.lit("bad_number:"), c))
+            )
+        ).alias("reason"),
+    )
+    names = uploads.filter(F.col("line_no") == 0).select("upload_id", "file_name")
+    return (
+        reasons.groupBy("upload_id", "reason")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no"))
+        .join(names, "upload_id", "left")
+        .select("upload_id", "file_name", "reason", "n_lines", "first_line_no")
+    )
+

@@ -156,3 +156,16 @@ def test_csv_quoting_and_tokens(spark):
     assert rows[5]["daily_sales"] == 1000.0 and rows[5]["business_type"] == 'say "hi"'
     reasons = {r["line_no"]: r["reason"] for r in parsed.quarantine.collect()}
     assert reasons == {2: "bad_number:age", 3: "field_count"}
+
+
+def test_quarantine_report_counts_every_failing_column(spark, data_dir):
+    report = UP.upload_quarantine_report(spark, data_dir)
+    lines = UP.parsed_uploads(spark, data_dir).quarantine.collect()
+    expected = {}
+    for r in lines:
+        parts = ["field_count"] if r["reason"] == "field_count" else [f"bad_number:{c}" for c in r["reason"].split(":", 1)[1].split(",")]
+        for p in parts:
+            expected[(r["upload_id"], p)] = expected.get((r["upload_id"], p), 0) + 1
+    got = {(r["upload_id"], r["reason"]): r["n_lines"] for r in report.collect()}
+    assert got == expected
+    assert report.filter(F.col("file_name").isNull()).count() == 0
