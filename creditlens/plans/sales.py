@@ -14,9 +14,9 @@ from creditlens.sources.tables import read_distinct
 SALES = "sales_records"
 
 
-def distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_sales(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
     """One row per record_id (re-delivered records are identical copies)."""
-    return read_distinct(spark, data_dir, SALES)
+    return read_distinct(spark, data_dir, SALES, where)
 
 
 def sale_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def sales_amount_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
     ``percentile_approx`` keeps a mergeable sketch per seller, so the hot seller is
     summarised map-side like any other; its rank error is at most ``n / accuracy``.
     """
-    sales = distinct_sales(spark, data_dir).filter(F.col("amount").isNotNull())
+    sales = distinct_sales(spark, data_dir, F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return sales.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "business_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")

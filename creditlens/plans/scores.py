@@ -17,14 +17,15 @@ VERSION = ["model_name", "model_version"]
 GROUP = ["model_name", "model_version", "dataset"]
 
 
-def scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per score_id of the score log."""
-    return read_distinct(spark, data_dir, "score_log")
+def scores(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """One row per score_id of the score log (optionally only rows matching ``where``)."""
+    return read_distinct(spark, data_dir, "score_log", where)
 
 
-def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_scores(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
     """Distinct scores whose outcome is known."""
-    return scores(spark, data_dir).filter(F.col("actual").isNotNull())
+    known = F.col("actual").isNotNull()
+    return scores(spark, data_dir, known if where is None else known & where)
 
 
 def ranking_score(df: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of every model version on the test dataset."""
-    test = ranking_score(labelled_scores(spark, data_dir).filter(F.col("dataset") == "test"))
+    test = ranking_score(labelled_scores(spark, data_dir, F.col("dataset") == "test"))
     return M.roc_curve(test, VERSION, "actual", "score")
 
 
@@ -70,13 +71,13 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, MSE, RMSE and R^2 of logged probabilities against the 0/1 outcome."""
-    rows = labelled_scores(spark, data_dir).filter(F.col("probability").isNotNull())
+    rows = labelled_scores(spark, data_dir, F.col("probability").isNotNull())
     return M.regression_metrics(rows, GROUP, "actual", "probability")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-set accuracy, precision, recall, F1 and AUC per model version, in long form."""
-    test = labelled_scores(spark, data_dir).filter(F.col("dataset") == "test")
+    test = labelled_scores(spark, data_dir, F.col("dataset") == "test")
     bm = M.binary_metrics(M.cell_counts(test, VERSION, "actual", "predicted"), VERSION)
     auc = M.roc_auc(ranking_score(test), VERSION, "actual", "score").select(*VERSION, "auc")
     wide = bm.join(auc, VERSION, "left")
@@ -106,7 +107,7 @@ def model_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version and month of live traffic: volume, mean probability and positive share."""
-    live = scores(spark, data_dir).filter(F.col("dataset") == "live")
+    live = scores(spark, data_dir, F.col("dataset") == "live")
     return live.groupBy(*VERSION, F.trunc("scored_at", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("probability").alias("mean_probability"),
@@ -116,7 +117,7 @@ def monthly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, data_dir: str, n_bins: int = 20) -> DataFrame:
     """Per model: logged class-1 probabilities in twenty equal bins over [0, 1], empty bins included."""
-    rows = scores(spark, data_dir).filter(F.col("probability").isNotNull())
+    rows = scores(spark, data_dir, F.col("probability").isNotNull())
     counts = rows.groupBy("model_name", equal_width_bin(F.col("probability"), n_bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -134,7 +135,7 @@ def score_histogram(spark: SparkSession, data_dir: str, n_bins: int = 20) -> Dat
 
 def calibration_by_decile(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
     """Per model and probability bin: rows, mean predicted probability and observed positive rate."""
-    rows = labelled_scores(spark, data_dir).filter(F.col("probability").isNotNull())
+    rows = labelled_scores(spark, data_dir, F.col("probability").isNotNull())
     return rows.groupBy("model_name", equal_width_bin(F.col("probability"), n_bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("probability").alias("mean_probability"),
@@ -150,7 +151,7 @@ def score_stability_index(spark: SparkSession, data_dir: str, n_bins: int = 10,
     ln(live / test), with shares floored at ``floor`` so empty bins stay finite.  Values
     above about 0.25 are commonly read as a shifted population.
     """
-    rows = scores(spark, data_dir).filter(F.col("probability").isNotNull())
+    rows = scores(spark, data_dir, F.col("probability").isNotNull())
     binned = rows.select(
         *VERSION, "dataset", F.trunc("scored_at", "month").alias("month"), equal_width_bin(F.col("probability"), n_bins).alias("bin")
     )

@@ -35,9 +35,16 @@ def distinct_by_key(df: DataFrame, keys) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a delivered table with repeated copies removed by its key."""
+def read_distinct(spark: SparkSession, data_dir: str, name: str, where=None) -> DataFrame:
+    """Read a delivered table with repeated copies removed by its key.
+
+    A row filter ``where`` is applied *before* de-duplication.  Because repeated keys are
+    identical rows, this gives the same rows as filtering afterwards, but the filter
+    reaches the Parquet scan (row-group skipping) and fewer rows are shuffled.
+    """
     df = read_table(spark, data_dir, name)
+    if where is not None:
+        df = df.filter(where)
     keys = COPY_KEYS.get(name)
     return distinct_by_key(df, keys) if keys else df
 
