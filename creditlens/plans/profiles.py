@@ -59,7 +59,8 @@ def business_features(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers and are attached to every row as literals, with no join.
     """
     prof = profiles(spark, data_dir)
-    shares = {r["segment"]: r["share"] for r in X.value_shares(prof, "customer_segments", "segment").collect()}
+    known = X.value_shares(prof, "customer_segments", "segment").filter(F.col("segment").isin(*S.PROFILE_SEGMENTS))
+    shares = {r["segment"]: r["share"] for r in known.collect()}
     return prof.select(
         "business_id",
         X.age_years("owner_birth_date", S.AS_OF_DATE).alias("age_years"),

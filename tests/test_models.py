@@ -141,3 +141,19 @@ def test_permutation_importance_is_zero_for_unused_features(spark, data_dir):
     for f, r in imp.items():
         if r["importance"] == 0:
             assert perm[f]["mean_drop"] == 0 and perm[f]["sd_drop"] == 0
+
+
+def test_local_surrogate_weights_follow_the_forest(spark, data_dir):
+    out = EX.local_surrogate_explain(spark, data_dir, n_samples=500)
+    rows = out.collect()
+    per_row = {}
+    for r in rows:
+        per_row.setdefault(r["response_id"], []).append(r)
+    assert len(per_row) == 100 and all(len(v) == len(MD.MANIFEST) for v in per_row.values())
+    assert all(np.isfinite(r["weight"]) and r["condition"] for r in rows)
+    # The features the surrogate leans on most are ones the forest splits on.
+    imp = {r["feature"]: r["importance"] for r in EX.impurity_importance(spark, data_dir).collect()}
+    mean_abs = {f: np.mean([abs(r["weight"]) for r in rows if r["feature"] == f]) for f in MD.MANIFEST}
+    top = sorted(mean_abs, key=mean_abs.get, reverse=True)[:3]
+    used = sorted(imp, key=imp.get, reverse=True)[:6]
+    assert set(top) <= set(used)
