@@ -23,9 +23,11 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
 
     if args.list or not args.job:
+        lines = []
         for name, fn in JOBS.items():
             doc = (fn.__doc__ or "").strip().splitlines()
-            print(f"{name:32s} {doc[0] if doc else ''}")
+            lines.append(f"{name:32s} {doc[0] if doc else ''}")
+        sys.stdout.write("\n".join(lines) + "\n")
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a job from --list and a data folder")
