@@ -268,6 +268,7 @@ def evaluate_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n").cast("double").alias("n_samples"),
     ).unpivot([], ["accuracy", "precision", "recall", "f1", "roc_auc", "n_samples"], "metric", "value")
     report = write_parquet(report, f"{out}/metrics")
+    report.coalesce(1).write.mode("errorifexists").json(f"{out}/metrics_json")
     write_parquet(M.classification_report(cells, ["_all"]).drop("_all"), f"{out}/classification_report")
     write_parquet(M.confusion_long(scored, ["_all"], LABEL, "prediction").drop("_all"), f"{out}/confusion")
     return report

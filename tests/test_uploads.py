@@ -169,3 +169,16 @@ def test_quarantine_report_counts_every_failing_column(spark, data_dir):
     got = {(r["upload_id"], r["reason"]): r["n_lines"] for r in report.collect()}
     assert got == expected
     assert report.filter(F.col("file_name").isNull()).count() == 0
+
+
+def test_read_survey_csv_types_and_tokens(spark, tmp_path):
+    from creditlens.sources.csv_files import read_survey_csv
+
+    # Made-up CSV file: missing-value tokens, padded text, quoted thousands, a bad number.
+    path = tmp_path / "survey.csv"
+    path.write_text('Age,daily_sales,business_type\n 40 ,"5,000", retail\nNA,twelve,N/A\n', encoding="utf-8")
+    df = read_survey_csv(spark, str(path), numeric=["age", "daily_sales"], rename={"Age": "age"})
+    rows = df.orderBy(F.col("age").asc_nulls_last()).collect()
+    assert df.columns == ["age", "daily_sales", "business_type"]
+    assert (rows[0]["age"], rows[0]["daily_sales"], rows[0]["business_type"]) == (40.0, 5000.0, "retail")
+    assert (rows[1]["age"], rows[1]["daily_sales"], rows[1]["business_type"]) == (None, None, None)
