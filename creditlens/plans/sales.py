@@ -105,14 +105,19 @@ def payment_mix_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applicant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One applicant row per business in the current survey or the registry (full outer join)."""
-    current = SV.upsert_current_survey(spark, data_dir).select(
+    """One applicant row per business in the current survey or the registry (full outer join).
+
+    Sales are reduced to one (count, amount sum) row per seller in a single aggregation
+    before they meet the profiles, so the hot seller adds one row, not its history.
+    """
+    current = SV.current_survey(spark, data_dir).select(
         "business_id", "response_id", "daily_sales", "monthly_revenue", F.lit(True).alias("in_survey")
     )
     prof = P.business_features(spark, data_dir).select("business_id", "weekly_hours", "turnover")
-    n_sales = sales_rollup_categorical(spark, data_dir).select("business_id", "n_sales")
-    amount = sales_rollup_numeric(spark, data_dir).select("business_id", "amount_sum")
-    profile_side = prof.join(n_sales, "business_id", "left").join(amount, "business_id", "left").withColumn(
+    per_seller = distinct_sales(spark, data_dir).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("amount_sum")
+    )
+    profile_side = R.attach_to_parent(prof, per_seller, "business_id", ["n_sales", "amount_sum"]).withColumn(
         "in_profile", F.lit(True)
     )
     joined = current.join(profile_side, "business_id", "full")

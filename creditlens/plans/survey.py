@@ -276,8 +276,9 @@ def export_cleaned_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_COLUMNS = ["response_id", "submitted_at", *S.ANSWERS]
 
 
-def upsert_current_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current answer set per business: latest submitted_at, then received_at, then id."""
+def current_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current answer set per business (not written): latest submitted_at, then
+    received_at, then response_id, with the number of distinct responses."""
     rows = survey_table(spark, data_dir).filter(F.col("business_id").isNotNull())
     current = current_per_key(
         rows,
@@ -287,5 +288,9 @@ def upsert_current_survey(spark: SparkSession, data_dir: str) -> DataFrame:
         payload=[c for c in CURRENT_COLUMNS if c != "response_id"] + ["received_at"],
         count_name="n_responses",
     )
-    out = write_parquet(current, run_dir(spark, "upsert_current_survey"))
-    return out.select("business_id", "response_id", "submitted_at", "n_responses", *S.ANSWERS)
+    return current.select("business_id", "response_id", "submitted_at", "n_responses", *S.ANSWERS)
+
+
+def upsert_current_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current answer set per business: latest submitted_at, then received_at, then id."""
+    return write_parquet(current_survey(spark, data_dir), run_dir(spark, "upsert_current_survey"))
