@@ -90,8 +90,14 @@ class PreprocessState:
         impute: bool = True,
         strip: bool = True,
         missing: str | None = "missing",
+        vocabulary_source: DataFrame | None = None,
     ) -> PreprocessState:
-        """Fit over ``df``.  With ``impute`` the sd is that of the mean-imputed column."""
+        """Fit over ``df``.  With ``impute`` the sd is that of the mean-imputed column.
+
+        Code lists depend only on which values occur, so they may be read from
+        ``vocabulary_source`` instead (for example the table before removing repeated
+        copies, which saves a de-duplication shuffle).
+        """
         stats = _numeric_stats(df, numeric) if numeric else {}
         means, sds = {}, {}
         for c, (mean, var, k, n) in stats.items():
@@ -103,7 +109,7 @@ class PreprocessState:
                 sds[c] = math.sqrt(var * k / n) if n else None
             else:
                 sds[c] = math.sqrt(var)
-        codes = vocabularies(df, categorical, strip=strip, missing=missing)
+        codes = vocabularies(vocabulary_source if vocabulary_source is not None else df, categorical, strip=strip, missing=missing)
         return cls(means, sds, codes, strip, missing)
 
     # ------------------------------------------------------------------ expressions

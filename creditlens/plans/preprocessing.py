@@ -22,7 +22,12 @@ FEATURES = list(S.ANSWERS)
 
 def fit_survey_state(spark: SparkSession, data_dir: str) -> PreprocessState:
     """Fit imputation, population-sd scaling and codes over the distinct survey rows."""
-    return PreprocessState.fit(SV.distinct_survey(spark, data_dir), S.NUMERIC_ANSWERS, S.CATEGORICAL_ANSWERS)
+    return PreprocessState.fit(
+        SV.distinct_survey(spark, data_dir),
+        S.NUMERIC_ANSWERS,
+        S.CATEGORICAL_ANSWERS,
+        vocabulary_source=SV.survey_table(spark, data_dir),
+    )
 
 
 def prepared_survey(spark: SparkSession, data_dir: str, state: PreprocessState | None = None) -> DataFrame:
@@ -77,7 +82,9 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of the stored categorical values in ascending binary order; null stays null."""
     rows = SV.distinct_survey(spark, data_dir)
-    state = PreprocessState.fit(rows, [], S.CATEGORICAL_ANSWERS, strip=False, missing=None)
+    # Code lists depend only on which values occur, so the stored table (repeats
+    # included) gives them without a de-duplication shuffle.
+    state = PreprocessState.fit(SV.survey_table(spark, data_dir), [], S.CATEGORICAL_ANSWERS, strip=False, missing=None)
     state.save(spark, f"{run_dir(spark, 'label_encode')}/codes")
     return rows.select("response_id", *[state.encoded(c).alias(c) for c in S.CATEGORICAL_ANSWERS])
 
@@ -91,7 +98,7 @@ def inverse_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_codes(spark: SparkSession, data_dir: str) -> PreprocessState:
     """Codes of the stripped, non-null survey values (no placeholder for missing)."""
-    return PreprocessState.fit(SV.distinct_survey(spark, data_dir), [], S.CATEGORICAL_ANSWERS, strip=True, missing=None)
+    return PreprocessState.fit(SV.survey_table(spark, data_dir), [], S.CATEGORICAL_ANSWERS, strip=True, missing=None)
 
 
 def encode_uploads(spark: SparkSession, data_dir: str, on_unseen: str = "error") -> DataFrame:
