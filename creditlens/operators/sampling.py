@@ -49,10 +49,30 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 3, fold_col:
     return ranked.withColumn(fold_col, (F.col("_rank") % k).cast("int")).drop("_rank")
 
 
+def smallest_distinct(df: DataFrame, order_cols, key: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest ``order_cols``, one per ``key``, for tables whose
+    repeated keys are identical rows (so every copy sorts to the same place).
+
+    Instead of de-duplicating the whole table (a full shuffle), the ``k`` smallest rows are
+    taken with a per-partition top-k (no shuffle); they hold every distinct key up to the
+    k-th row, so when they hold at least ``n`` distinct keys the first ``n`` are exact.
+    Otherwise ``k`` grows and the top-k is taken again.  Only k rows ever reach a task.
+    """
+    order_cols = list(order_cols)
+    k = 2 * n
+    while True:
+        top = df.orderBy(*order_cols).limit(k)
+        distinct = top.dropDuplicates([key])
+        if distinct.count() >= n or top.count() < k:
+            return distinct.orderBy(*order_cols).limit(n)
+        k *= 4
+
+
 def seeded_sample(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
-    """Exactly ``n`` rows (all if fewer): those with the smallest seeded hash of the key.
+    """Exactly ``n`` distinct keys (all if fewer): those with the smallest seeded hash.
 
-    Spark runs this as a per-partition top-n followed by one merge of n rows per
-    partition, so no shuffle of the input is needed.
+    Copies of a key share its hash, so the smallest distinct hashes come from a
+    per-partition top-k of the raw rows without de-duplicating the table.
     """
-    return df.withColumn("_h", seeded_hash(seed, key)).orderBy("_h", key).limit(n).drop("_h")
+    hashed = df.select(key).withColumn("_h", seeded_hash(seed, key))
+    return smallest_distinct(hashed, ["_h", key], key, n).drop("_h")

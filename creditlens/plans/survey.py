@@ -19,7 +19,7 @@ from creditlens.functions.text import strip_ws
 from creditlens.operators import quality, stats
 from creditlens.operators.current import current_per_key
 from creditlens.operators.ranks import row_numbers
-from creditlens.operators.sampling import seeded_sample, stratified_folds as _folds, stratified_split
+from creditlens.operators.sampling import seeded_sample, smallest_distinct, stratified_folds as _folds, stratified_split
 from creditlens.session import run_dir
 from creditlens.sources.sinks import read_headed_csv, write_headed_csv, write_parquet
 from creditlens.sources.tables import read_distinct, read_table
@@ -219,7 +219,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` distinct responses in key order with a few columns."""
     cols = ["response_id", "business_id", "submitted_at", "daily_sales", "business_type"]
-    return survey_table(spark, data_dir).select(*cols).dropDuplicates(["response_id"]).orderBy("response_id").limit(n)
+    return smallest_distinct(survey_table(spark, data_dir).select(*cols), ["response_id"], "response_id", n)
 
 
 def add_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,8 +230,7 @@ def add_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_for_explanation(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
     """Exactly ``n`` reproducible distinct responses (all if fewer), chosen by seeded hash."""
-    ids = survey_table(spark, data_dir).select("response_id").distinct()
-    return seeded_sample(ids, "response_id", n, seed)
+    return seeded_sample(survey_table(spark, data_dir), "response_id", n, seed)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
