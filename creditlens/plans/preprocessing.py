@@ -14,7 +14,6 @@ from creditlens.operators.preprocess import PreprocessState
 from creditlens.plans import survey as SV
 from creditlens.plans import uploads as UP
 from creditlens.session import run_dir
-from creditlens.sources.sinks import write_parquet
 
 ORDER = {"numeric": S.NUMERIC_ANSWERS, "categorical": S.CATEGORICAL_ANSWERS}
 FEATURES = list(S.ANSWERS)

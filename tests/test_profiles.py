@@ -1,7 +1,6 @@
 """Business profile features on worked examples and on edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from creditlens import schema as S
 from creditlens.functions.dates import hour_from_time_text, parse_date_text

@@ -1,7 +1,5 @@
 """Upload parsing against a plain Python reading of the same CSV lines."""
 
-import csv
-import io
 import re
 import unicodedata
 from datetime import date
