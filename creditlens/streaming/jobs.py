@@ -16,7 +16,7 @@ from creditlens import schema as S
 from creditlens.functions.labels import at_least
 from creditlens.functions.text import strip_ws
 from creditlens.sources import uploads as U
-from creditlens.streaming.common import batch_writer, landing_stream, read_batches, run_available, use_rocksdb_state
+from creditlens.streaming.common import batch_writer, finished_batches, landing_stream, read_batches, run_available, use_rocksdb_state
 
 # ---------------------------------------------------------------- survey responses
 
@@ -171,8 +171,8 @@ REGISTRY = "file_name string, upload_id bigint, received_at timestamp_ntz"
 def run_upload_ingest(spark: SparkSession, landing_dir: str, work: str, schema, aliases: DataFrame, spec: U.UploadSpec) -> None:
     """Ingest newly arrived upload files; each upload's lines arrive together in one landing write.
 
-    A durable registry of processed file names (written last in every batch) decides
-    which uploads repeat an earlier file; parsed lines (cleaned rows and quarantined
+    A durable registry of the file names of earlier batches (written last in every batch)
+    decides which uploads repeat an earlier file; parsed lines (cleaned rows and quarantined
     lines, with their reason) are appended per batch id, so a replayed batch neither
     loses nor repeats a line.
     """
@@ -181,7 +181,7 @@ def run_upload_ingest(spark: SparkSession, landing_dir: str, work: str, schema,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = batch.filter(F.col("line_no") == 0).select("file_name", "upload_id", "received_at")
-        seen = read_batches(spark, registry_dir, REGISTRY).select("file_name").distinct()
+        seen = read_batches(spark, registry_dir, REGISTRY, before=batch_id).select("file_name").distinct()
         first = U.first_deliveries(batch).join(files, "upload_id").join(seen, "file_name", "left_anti")
         fresh = batch.join(first.select("upload_id"), "upload_id", "left_semi")
         parsed = U.parse_uploads(fresh, aliases, spec, skip_redelivered=False)
@@ -201,13 +201,12 @@ def run_upload_ingest(spark: SparkSession, landing_dir: str, work: str, schema,
 
 def upload_ingest_result(spark: SparkSession, work: str, spec: U.UploadSpec) -> DataFrame:
     """The cleaned table: every returned line of all processed uploads."""
-    from creditlens.session import path_exists
-
-    if not path_exists(spark, f"{work}/lines"):
+    paths = finished_batches(spark, f"{work}/lines")
+    if not paths:
         raise ValueError("no upload has been ingested yet")
-    return U.ParsedUploads(spark.read.parquet(f"{work}/lines"), ("upload_id", "line_no", *spec.columns, spec.label)).cleaned
+    return U.ParsedUploads(spark.read.parquet(*paths), ("upload_id", "line_no", *spec.columns, spec.label)).cleaned
 
 
 def upload_quarantine_result(spark: SparkSession, work: str) -> DataFrame:
     """The quarantine: lines with a wrong field count or a value that is not a number."""
-    return spark.read.parquet(f"{work}/lines").filter(F.col("reason").isNotNull()).select("upload_id", "line_no", "reason")
+    return spark.read.parquet(*finished_batches(spark, f"{work}/lines")).filter(F.col("reason").isNotNull()).select("upload_id", "line_no", "reason")
