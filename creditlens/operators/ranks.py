@@ -139,11 +139,13 @@ def largest_remainder_quotas(counts: dict, share: float, total_round=None) -> di
     the classes with the largest fractional remainders, ties to the smaller class value.
     """
     import math
+    from fractions import Fraction
 
-    n = sum(counts.values())
-    target = total_round if total_round is not None else math.ceil(share * n - 1e-12)
-    exact = {k: share * v for k, v in counts.items()}
-    quotas = {k: math.floor(e + 1e-12) for k, e in exact.items()}
+    # Exact fractions, as rounding would break ties between remainders at random.
+    part = Fraction(str(share))
+    target = total_round if total_round is not None else math.ceil(part * sum(counts.values()))
+    exact = {k: part * v for k, v in counts.items()}
+    quotas = {k: math.floor(e) for k, e in exact.items()}
     missing = target - sum(quotas.values())
     order = sorted(counts, key=lambda k: (-(exact[k] - quotas[k]), k))
     for k in order[: max(missing, 0)]:
