@@ -162,13 +162,14 @@ def score_stability_index(spark: SparkSession, data_dir: str, n_bins: int = 10,
     grid = months.select(*VERSION, "month", "n_live", F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"))
     cells = (
         grid.join(live, [*VERSION, "month", "bin"], "left")
-        .join(test, [*VERSION, "bin"], "inner")
+        .join(test.select(*VERSION).distinct(), VERSION)
+        .join(test, [*VERSION, "bin"], "left")
         .select(
             *VERSION,
             "month",
             "n_live",
             F.greatest(F.coalesce(F.col("n"), F.lit(0)) / F.col("n_live"), F.lit(floor)).alias("p_live"),
-            F.greatest(F.col("p_test"), F.lit(floor)).alias("p_test"),
+            F.greatest(F.coalesce("p_test", F.lit(0.0)), F.lit(floor)).alias("p_test"),
         )
     )
     return cells.groupBy(*VERSION, "month").agg(

@@ -13,8 +13,9 @@ l AS (SELECT model_name, model_version, month, bin, count(*) AS n FROM s WHERE d
 m AS (SELECT model_name, model_version, month, sum(n) AS n_live FROM l GROUP BY ALL),
 g AS (SELECT m.*, b.bin FROM m CROSS JOIN (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 11)) b)
 SELECT g.model_name, g.model_version, g.month, CAST(any_value(g.n_live) AS BIGINT) AS n_live,
-       sum((greatest(coalesce(l.n, 0)::DOUBLE / g.n_live, 1e-4) - greatest(t.p_test, 1e-4))
-           * ln(greatest(coalesce(l.n, 0)::DOUBLE / g.n_live, 1e-4) / greatest(t.p_test, 1e-4))) AS psi
-FROM g JOIN t ON t.model_name = g.model_name AND t.model_version = g.model_version AND t.bin = g.bin
+       sum((greatest(coalesce(l.n, 0)::DOUBLE / g.n_live, 1e-4) - greatest(coalesce(t.p_test, 0), 1e-4))
+           * ln(greatest(coalesce(l.n, 0)::DOUBLE / g.n_live, 1e-4) / greatest(coalesce(t.p_test, 0), 1e-4))) AS psi
+FROM g JOIN (SELECT DISTINCT model_name, model_version FROM t) v ON v.model_name = g.model_name AND v.model_version = g.model_version
+LEFT JOIN t ON t.model_name = g.model_name AND t.model_version = g.model_version AND t.bin = g.bin
 LEFT JOIN l ON l.model_name = g.model_name AND l.model_version = g.model_version AND l.month = g.month AND l.bin = g.bin
 GROUP BY g.model_name, g.model_version, g.month
