@@ -63,10 +63,11 @@ class ScoringBundle:
     # ------------------------------------------------------------------ persistence
     def save(self, spark: SparkSession, path: str) -> None:
         self.state.save(spark, f"{path}/state")
+        self.model.write().save(f"{path}/model")
+        # Last, as a bundle counts as finished once it has its manifest.
         spark.createDataFrame(list(enumerate(self.manifest)), "position int, feature string").coalesce(1).write.parquet(
             f"{path}/manifest"
         )
-        self.model.write().save(f"{path}/model")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, order: dict | None = None) -> ScoringBundle:

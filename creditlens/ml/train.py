@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES_COL = "features"
+ROWS_PER_PARTITION = 200_000
 FAMILIES = (
     "random_forest",
     "logistic_regression",
@@ -77,15 +78,20 @@ def estimator(family: str, label: str, n_features: int, n_rows: int | None = Non
     raise ValueError(f"unknown model family {family}")
 
 
+def steady_rows(data: DataFrame) -> DataFrame:
+    """The same rows in partitions and an order that only their values decide.
+
+    Tree ensembles draw their samples by partition and place, so this makes a fit depend
+    on the data and the seed alone, not on the files or the number of cores.
+    """
+    parts = max(8, -(-data.count() // ROWS_PER_PARTITION))
+    return data.repartition(parts, *data.columns).sortWithinPartitions(*data.columns)
+
+
 def fit_pipeline(train: DataFrame, features: Sequence[str], label: str, family: str, **params) -> PipelineModel:
     """Fit assembler + classifier on ``train`` (cached for the iterations of the fit)."""
     data = train.select(*features, F.col(label).cast("double").alias(label))
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        # A small table written by an adaptive plan may sit in very few files; spread it
-        # over the cluster's cores so every tree-building pass runs in parallel.
-        data = data.repartition(parallelism)
-    data = data.persist()
+    data = steady_rows(data).persist()
     try:
         n = data.count() if family in ("logistic_regression", "svm") else None
         est = estimator(family, label, len(features), n, **params)

@@ -165,7 +165,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str, parallelism: int = 4) ->
         rows.join(folds, "response_id")
         .select(*MANIFEST, F.col(LABEL).cast("double").alias(LABEL), "fold")
     )
-    data = T.assembler(MANIFEST).transform(data).select(T.FEATURES_COL, LABEL, "fold").persist()
+    data = T.assembler(MANIFEST).transform(T.steady_rows(data)).select(T.FEATURES_COL, LABEL, "fold").persist()
     rf = T.estimator("random_forest", LABEL, len(MANIFEST))
     builder = ParamGridBuilder()
     for name, values in RF_GRID.items():
