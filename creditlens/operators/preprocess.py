@@ -186,6 +186,8 @@ class PreprocessState:
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
+        settings = spark.createDataFrame([(self.strip, self.missing)], "strip boolean, missing string")
+        settings.coalesce(1).write.mode("errorifexists").parquet(f"{path}_settings")
 
     @classmethod
     def from_frame(cls, df: DataFrame, strip: bool = True, missing: str | None = "missing") -> PreprocessState:
@@ -200,7 +202,8 @@ class PreprocessState:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, order: Mapping[str, Sequence[str]] | None = None) -> PreprocessState:
-        state = cls.from_frame(spark.read.parquet(path))
+        settings = spark.read.parquet(f"{path}_settings").first()
+        state = cls.from_frame(spark.read.parquet(path), settings["strip"], settings["missing"])
         if order:
             state.means = {c: state.means[c] for c in order.get("numeric", state.numeric) if c in state.means}
             state.sds = {c: state.sds[c] for c in state.means}

@@ -13,7 +13,7 @@ from creditlens.operators import stats
 from creditlens.operators.preprocess import PreprocessState
 from creditlens.plans import survey as SV
 from creditlens.plans import uploads as UP
-from creditlens.session import run_dir
+from creditlens.session import committed_attempt, input_key, new_attempt, run_dir, work_dir
 
 ORDER = {"numeric": S.NUMERIC_ANSWERS, "categorical": S.CATEGORICAL_ANSWERS}
 FEATURES = list(S.ANSWERS)
@@ -29,13 +29,21 @@ def fit_survey_state(spark: SparkSession, data_dir: str) -> PreprocessState:
     )
 
 
+def saved_survey_state(spark: SparkSession, data_dir: str) -> PreprocessState:
+    """The state fitted on the survey, saved once per input and loaded from then on."""
+    base = work_dir(spark, "survey_state", input_key(data_dir, spark, ("survey_responses",)))
+    path = committed_attempt(spark, base, "state_settings/_SUCCESS")
+    if path is None:
+        path = new_attempt(base)
+        fit_survey_state(spark, data_dir).save(spark, f"{path}/state")
+    return PreprocessState.load(spark, f"{path}/state", ORDER)
+
+
 def prepared_survey(spark: SparkSession, data_dir: str, state: PreprocessState | None = None) -> DataFrame:
     """Model-ready distinct survey rows: key, 17 preprocessed features and the label."""
     state = state or fit_survey_state(spark, data_dir)
     rows = SV.with_label(SV.distinct_survey(spark, data_dir))
-    return state.transform(rows, keep=["response_id"], on_unseen="keep").join(
-        rows.select("response_id", S.LABEL_COLUMN), "response_id"
-    )
+    return state.transform(rows, keep=["response_id", S.LABEL_COLUMN], on_unseen="keep").select("response_id", *FEATURES, S.LABEL_COLUMN)
 
 
 def preprocess_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +125,7 @@ def prepare_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns follow the training manifest; the job fails if the input lacks one of them.
     """
-    state = fit_survey_state(spark, data_dir)
-    path = f"{run_dir(spark, 'prepare_for_scoring')}/state"
-    state.save(spark, path)
-    replay = PreprocessState.load(spark, path, ORDER)
+    replay = saved_survey_state(spark, data_dir)
     rows = UP.parsed_uploads(spark, data_dir).cleaned
     manifest = list(S.MODEL_FEATURES)
     missing = [c for c in manifest if c not in rows.columns]

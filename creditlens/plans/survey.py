@@ -16,7 +16,7 @@ from creditlens import schema as S
 from creditlens.functions.labels import above, at_least
 from creditlens.functions.text import strip_ws
 from creditlens.operators import quality, stats
-from creditlens.operators.current import current_per_key
+from creditlens.operators.current import current_per_key, merge_current
 from creditlens.operators.ranks import row_numbers
 from creditlens.operators.sampling import seeded_sample, smallest_distinct, stratified_folds as _folds, stratified_split
 from creditlens.session import run_dir
@@ -289,6 +289,32 @@ def current_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("business_id", "response_id", "submitted_at", "n_responses", *S.ANSWERS)
 
 
-def upsert_current_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current answer set per business: latest submitted_at, then received_at, then id."""
-    return write_parquet(current_survey(spark, data_dir), run_dir(spark, "upsert_current_survey"))
+def merge_survey_batch(batch: DataFrame, table: str | None, target: str) -> str:
+    """Merge newly received responses into the current table at ``table``, giving a new one at ``target``.
+
+    The old table is left as it is, so a merge that was cut short can simply run again.
+    Beside the current rows lie the ids counted so far, which makes re-deliveries count once.
+    """
+    spark = batch.sparkSession
+    current, seen = (spark.read.parquet(f"{table}/{part}") for part in ("current", "ids")) if table else (None, None)
+    merged, ids = merge_current(
+        current, seen, batch.filter(F.col("business_id").isNotNull()), key="business_id", id_col="response_id",
+        order=["submitted_at", "received_at", "response_id"], payload=S.ANSWERS, count_name="n_responses",
+    )
+    ids.write.parquet(f"{target}/ids")
+    merged.write.parquet(f"{target}/current")
+    return target
+
+
+def upsert_current_survey(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """One current answer set per business: latest submitted_at, then received_at, then id.
+
+    Responses are merged into the current table as they were received, ``days`` at a time.
+    """
+    rows = survey_table(spark, data_dir).select("business_id", "response_id", "submitted_at", "received_at", *S.ANSWERS)
+    first, last = rows.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
+    out, table = run_dir(spark, "upsert_current_survey"), None
+    for k in range((last - first).days // days + 1 if first else 1):
+        batch = rows.filter(F.floor(F.datediff(F.to_date("received_at"), F.lit(first)) / days) == k)
+        table = merge_survey_batch(batch, table, f"{out}/merge_{k}")
+    return spark.read.parquet(f"{table}/current").select("business_id", "response_id", "submitted_at", "n_responses", *S.ANSWERS)
