@@ -27,7 +27,7 @@ VOCABULARY = "byte_bpe_50k.json"
 LONG_WORD = 64
 NO_MERGE = np.int32(2**31 - 1)
 # Pieces remembered in one Python worker (about 200 bytes each).
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 # Characters of text encoded together, which bounds the memory of one step.
 STEP_CHARS = 4_000_000
 
@@ -97,9 +97,10 @@ class Encoder:
             least = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(n, np.int64)
             rank = ranks[each, least] if ranks.shape[1] else np.full(n, NO_MERGE)
             ended = rank == NO_MERGE
-            for i in np.flatnonzero(ended):
-                ids = parts[i]
-                out[row[i]] = ids[ids >= 0].tobytes()
+            done = parts[ended]
+            data, size = done.tobytes(), 4 * done.shape[1]
+            for k, (i, n_ids) in enumerate(zip(row[ended].tolist(), (done >= 0).sum(axis=1).tolist(), strict=True)):
+                out[i] = data[k * size : k * size + 4 * n_ids]
             if ended.all():
                 return out
             going = ~ended
@@ -151,16 +152,12 @@ class Encoder:
 
     def _learn(self, pieces: set[str], known: dict[str, bytes], lead: str) -> None:
         """Encode new pieces; ``lead`` is the space that stood before them, or nothing."""
-        words, pieces_of = [], []
-        for piece in pieces:
-            own = [lead + piece] if piece.isalpha() else WORDS.findall(lead + piece)
-            pieces_of.append((piece, len(own)))
-            words += own
-        ids = self.encode_words([w.encode("utf-8", "replace") for w in words])
-        at = 0
-        for piece, n in pieces_of:
-            known[piece] = b"".join(ids[at : at + n])
-            at += n
+        split = [[lead + p] if p.isalpha() else WORDS.findall(lead + p) for p in pieces]
+        # Pieces often differ in punctuation only, so each of their words is encoded once.
+        words = list({w for own in split for w in own})
+        ids = dict(zip(words, self.encode_words([w.encode("utf-8", "replace") for w in words]), strict=True))
+        for piece, own in zip(pieces, split, strict=True):
+            known[piece] = ids[own[0]] if len(own) == 1 else b"".join([ids[w] for w in own])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as arrays of 32-bit integers."""
@@ -178,21 +175,30 @@ class Encoder:
                 elif run:
                     parts.append(run.split(" "))
             ends.append(len(parts))
-        new: set[str] = set()
+        self._learn({p[0] for p in parts if not isinstance(p, int)}.difference(self.known_first), self.known_first, "")
+        found: list[bytes | None] = []
+        waiting, new = [], set()
         for k, part in enumerate(parts):
-            if not isinstance(part, int):
-                fresh = set(part[1:]).difference(self.known)
+            if isinstance(part, int):
+                found.append(part.to_bytes(4, "little"))
+                continue
+            first, rest = part[0], part[1:]
+            ids = list(map(self.known.get, rest))
+            if None in ids:
+                fresh = {p for p, x in zip(rest, ids, strict=True) if x is None}
                 if any(not p or p[0].isspace() for p in fresh):
-                    part = parts[k] = CUT.split(" ".join(part))
-                    fresh = set(part[1:]).difference(self.known)
+                    first, *rest = CUT.split(" ".join(part))
+                    fresh = set(rest).difference(self.known)
+                    if first not in self.known_first:
+                        self._learn({first}, self.known_first, "")
                 new |= fresh
+                waiting.append((k, first, rest))
+                found.append(None)
+            else:
+                found.append(self.known_first[first] + b"".join(ids))
         self._learn(new, self.known, " ")
-        self._learn({p[0] for p in parts if not isinstance(p, int)}.difference(self.known_first), self.known_first, "")
-        found = [
-            part.to_bytes(4, "little") if isinstance(part, int)
-            else self.known_first[part[0]] + b"".join(map(self.known.__getitem__, part[1:]))
-            for part in parts
-        ]
+        for k, first, rest in waiting:
+            found[k] = self.known_first[first] + b"".join(map(self.known.__getitem__, rest))
         return [np.frombuffer(b"".join(found[a:b]), "<i4") for a, b in zip([0, *ends], ends, strict=False)]
 
     def decode(self, ids: np.ndarray) -> str:
