@@ -30,7 +30,7 @@ from creditlens.llm.words import STEP, mix, word_hashes, word_starts
 WORDS = 5
 PERCENT = 75
 # N-grams in one block of columns, and in one tile of rows.
-BLOCK_NGRAMS = 1_500_000
+BLOCK_NGRAMS = 3_000_000
 TILE_NGRAMS = 400_000
 # Columns with more pairs than this in a tile product go through a dense product.
 DENSE_PAIRS = 2_000
@@ -112,7 +112,7 @@ def shared_ngrams(docs: DataFrame, blocks: int, words: int = WORDS) -> DataFrame
                 grams, counts = ngram_sets(texts, words)
                 if not len(grams):
                     continue
-                sig, sig2 = signatures(grams, counts)
+                sig = signatures(grams, counts)[0]
                 block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
                 run = block * np.uint64(len(texts)) + np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
                 order = np.argsort(run, kind="stable")
@@ -121,15 +121,15 @@ def shared_ngrams(docs: DataFrame, blocks: int, words: int = WORDS) -> DataFrame
                 of, docs_in = np.unique(runs // np.uint64(len(texts)), return_counts=True)
                 grams_in = np.add.reduceat(sizes, np.cumsum(docs_in) - docs_in)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(of.astype(np.int32)), *(_lists(c[row], docs_in) for c in (ids[at : at + len(texts)], counts, sig, sig2)), _lists(sizes, docs_in), _lists(grams[order].view(np.int64), grams_in)],
-                    names=["block", "doc_id", "n", "sig", "sig2", "size", "grams"],
+                    [pa.array(of.astype(np.int32)), *(_lists(c[row], docs_in) for c in (ids[at : at + len(texts)], counts.astype(np.int32), sig)), _lists(sizes.astype(np.int32), docs_in), _lists(grams[order].view(np.int64), grams_in)],
+                    names=["block", "doc_id", "n", "sig", "size", "grams"],
                 )
 
     def merge(group: pa.Table) -> pa.Table:
-        doc, n, sig, sig2, size, grams = (_flat(group, c) for c in ("doc_id", "n", "sig", "sig2", "size", "grams"))
-        order = np.lexsort((doc, n, sig2, sig))
+        doc, n, sig, size, grams = (_flat(group, c) for c in ("doc_id", "n", "sig", "size", "grams"))
+        order = np.lexsort((doc, n, sig))
         first = np.ones(len(doc), bool)
-        first[1:] = (np.diff(sig[order]) != 0) | (np.diff(sig2[order]) != 0) | (np.diff(n[order]) != 0)
+        first[1:] = (np.diff(sig[order]) != 0) | (np.diff(n[order]) != 0)
         kept = np.zeros(len(doc), bool)
         kept[order[first]] = True
         of = np.repeat(np.arange(len(doc)), size)
@@ -142,10 +142,10 @@ def shared_ngrams(docs: DataFrame, blocks: int, words: int = WORDS) -> DataFrame
         back = np.argsort(of[order], kind="stable")
         order, held = order[back], held[back]
         row, counts = np.unique(of[order], return_counts=True)
-        return pa.table({"doc_id": doc[row], "n": n[row], "grams": _lists(grams[order], counts), "held": _lists(held.astype(np.int32), counts)})
+        return pa.table({"doc_id": doc[row], "n": n[row].astype(np.int64), "grams": _lists(grams[order], counts), "held": _lists(held.astype(np.int32), counts)})
 
     parts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        split, "block int, doc_id array<long>, n array<long>, sig array<long>, sig2 array<long>, size array<long>, grams array<long>"
+        split, "block int, doc_id array<long>, n array<int>, sig array<long>, size array<int>, grams array<long>"
     )
     return parts.groupBy("block").applyInArrow(merge, "doc_id long, n long, grams array<long>, held array<int>")
 
@@ -182,27 +182,30 @@ def overlaps(a: np.ndarray, a_row: np.ndarray, rows_a: int, b: np.ndarray, b_row
     return out
 
 
-def tile_links(rows: DataFrame, percent: int, tile: int) -> DataFrame:
+def tile_links(ngrams: DataFrame, members: DataFrame, percent: int, tile: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the linked rows of each group.
 
-    ``rows`` holds ``doc_id``, ``n``, ``grams`` and the ``component_id`` of its group.
+    ``ngrams`` holds ``doc_id``, ``n`` and ``grams``; ``members`` each row's group, as
+    ``doc_id`` and ``component_id``.  Tiles are planned on the sizes alone, so the n-grams
+    move only once rows have their places.
     Groups below a tile's size share a task with others.  A larger group is dealt out by
     size class: linked rows differ in size by less than one class, so a class only meets
     itself and the next.
     """
     ratio = -math.log(percent / 100)
+    rows = ngrams.select("doc_id", "n", F.size("grams").alias("size")).join(members, "doc_id")
     rows = rows.withColumn("grade", F.floor(F.log(F.col("n").cast("double")) / ratio + 1e-9).cast("int"))
-    groups = rows.groupBy("component_id").agg(F.sum(F.size("grams")).alias("total"))
+    groups = rows.groupBy("component_id").agg(F.sum("size").alias("total"))
     small = groups.where(F.col("total") <= tile)
     bins = math.ceil((small.agg(F.sum("total")).first()[0] or 0) / tile) or 1
-    graded = rows.groupBy("component_id", "grade").agg(F.ceil(F.sum(F.size("grams")) / tile).cast("int").alias("tiles"))
+    graded = rows.groupBy("component_id", "grade").agg(F.ceil(F.sum("size") / tile).cast("int").alias("tiles"))
     after = graded.select("component_id", (F.col("grade") - 1).alias("grade"), F.col("tiles").alias("above"))
     before = graded.select("component_id", (F.col("grade") + 1).alias("grade"), F.col("tiles").alias("below"))
     plan = graded.join(after, ["component_id", "grade"], "left").join(before, ["component_id", "grade"], "left").na.fill(0, ["above", "below"])
 
     alone = rows.join(small, "component_id").select(
         F.lit(None).cast("long").alias("g"), F.pmod(F.xxhash64("component_id"), F.lit(bins)).alias("k1"), F.lit(0).alias("t1"),
-        F.lit(0).cast("long").alias("k2"), F.lit(0).alias("t2"), F.lit(True).alias("left"), F.lit(True).alias("right"), "doc_id", "n", "grams",
+        F.lit(0).cast("long").alias("k2"), F.lit(0).alias("t2"), F.lit(True).alias("left"), F.lit(True).alias("right"), "doc_id",
     )
     own = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
     large = rows.join(groups.where(F.col("total") > tile), "component_id").join(plan, ["component_id", "grade"]).withColumn("own", own)
@@ -214,7 +217,7 @@ def tile_links(rows: DataFrame, percent: int, tile: int) -> DataFrame:
     none = F.array().cast("array<struct<k1:bigint,t1:int,k2:bigint,t2:int,left:boolean,right:boolean>>")
     up = F.when(F.col("above") > 0, F.transform(upto("above"), lambda t: place(grade, F.col("own"), grade + 1, t, yes, no))).otherwise(none)
     down = F.when(F.col("below") > 0, F.transform(upto("below"), lambda t: place(grade - 1, t, grade, F.col("own"), no, yes))).otherwise(none)
-    split = large.withColumn("p", F.explode(F.concat(same, up, down))).select(F.col("component_id").alias("g"), "p.*", "doc_id", "n", "grams")
+    split = large.withColumn("p", F.explode(F.concat(same, up, down))).select(F.col("component_id").alias("g"), "p.*", "doc_id")
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
@@ -238,7 +241,8 @@ def tile_links(rows: DataFrame, percent: int, tile: int) -> DataFrame:
         some = np.flatnonzero(low != np.arange(len(doc)))
         return pa.table({"a": doc[some], "b": doc[low[some]]})
 
-    return alone.unionByName(split).groupBy("g", "k1", "t1", "k2", "t2").applyInArrow(run, "a long, b long")
+    placed = alone.unionByName(split).join(ngrams.select("doc_id", "n", "grams"), "doc_id")
+    return placed.groupBy("g", "k1", "t1", "k2", "t2").applyInArrow(run, "a long, b long")
 
 
 def jaccard_components(spark, docs: DataFrame, percent: int = PERCENT, words: int = WORDS, block: int = BLOCK_NGRAMS, tile: int = TILE_NGRAMS) -> DataFrame:
@@ -255,13 +259,8 @@ def jaccard_components(spark, docs: DataFrame, percent: int = PERCENT, words: in
 
     # Every link of a row covers this many of its n-grams at least, all of them shared.
     least = F.ceil(F.col("n") * percent / 100)
-    able = shared.groupBy("doc_id").agg(F.first("n").alias("n"), F.sum(F.size("grams")).alias("common")).where(F.col("common") >= least)
-    rows = stored(
-        spark,
-        shared.join(able.select("doc_id"), "doc_id").groupBy("doc_id", "n")
-        .agg(F.flatten(F.collect_list("grams")).alias("grams"), F.flatten(F.collect_list("held")).alias("held")),
-        "sharing_rows",
-    )
+    whole = shared.groupBy("doc_id", "n").agg(F.flatten(F.collect_list("grams")).alias("grams"), F.flatten(F.collect_list("held")).alias("held"))
+    rows = stored(spark, whole.where(F.size("grams") >= least), "sharing_rows")
     # Of the rarest n - least + 1 n-grams of a row, every linked row has one.  Unshared ones come first.
     rest = F.size("grams") - least + 1
     rare = F.slice(F.array_sort(F.arrays_zip("held", "grams")), F.lit(1), rest.cast("int"))
@@ -269,8 +268,8 @@ def jaccard_components(spark, docs: DataFrame, percent: int = PERCENT, words: in
     centres = postings.groupBy("gram").agg(F.min("doc_id").alias("b"), F.count("*").alias("many")).where("many > 1")
     groups = connected_components(spark, postings.join(centres, "gram").select(F.col("doc_id").alias("a"), "b"))
 
-    grouped = rows.select("doc_id", "n", "grams").join(groups.withColumnRenamed("id", "doc_id"), "doc_id")
-    links = connected_components(spark, stored(spark, tile_links(grouped, percent, tile), "ngram_links"))
+    members = groups.withColumnRenamed("id", "doc_id")
+    links = connected_components(spark, stored(spark, tile_links(rows, members, percent, tile), "ngram_links"))
 
     equal = sets.where("n > 0").groupBy("sig", "sig2", "n").agg(F.min("doc_id").alias("rep")).join(links.withColumnRenamed("id", "rep"), "rep", "left")
     return sets.join(equal, ["sig", "sig2", "n"], "left").select(
