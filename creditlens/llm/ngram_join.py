@@ -98,12 +98,14 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
     return table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
-def shared_ngrams(docs: DataFrame, blocks: int, words: int = WORDS) -> DataFrame:
-    """The n-grams that each document shares with a document of another set, by block of columns.
-
-    Rows ``(doc_id, n, grams, held)``: ``n`` is the size of the document's whole set and
-    ``held`` says how many sets hold each n-gram.  Of equal sets only the document with the
-    smallest id is returned.
+def sharing_rows(docs: DataFrame, blocks: int, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
+    """Documents that share at least ``percent`` of their n-grams with documents of other sets.
+
+    Rows ``(doc_id, n, grams, held)``: ``n`` is the size of the document's whole set,
+    ``grams`` are the shared n-grams and ``held`` says how many sets hold each.  Of equal
+    sets only the document with the smallest id is returned.  N-grams first meet by block of
+    columns, then go back to their documents; both ways they travel as long lists, so the
+    number of rows does not grow with the documents in a block.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,15 +141,38 @@ def shared_ngrams(docs: DataFrame, blocks: int, words: int = WORDS) -> DataFrame
         _, held = np.unique(grams[order], return_counts=True)
         held = np.repeat(held, held)
         order, held = order[held > 1], held[held > 1]
-        back = np.argsort(of[order], kind="stable")
+        home = mix(doc.view(np.uint64)) % np.uint64(blocks)
+        back = np.lexsort((of[order], home[of[order]]))
         order, held = order[back], held[back]
-        row, counts = np.unique(of[order], return_counts=True)
-        return pa.table({"doc_id": doc[row], "n": n[row].astype(np.int64), "grams": _lists(grams[order], counts), "held": _lists(held.astype(np.int32), counts)})
+        first = np.flatnonzero(np.diff(of[order], prepend=-1))
+        row, counts = of[order[first]], np.diff(first, append=len(order))
+        homes, docs_in = np.unique(home[row], return_counts=True)
+        grams_in = np.unique(home[of[order]], return_counts=True)[1]
+        return pa.table({
+            "home": homes.astype(np.int32), **{c: _lists(x.astype(t), docs_in) for c, x, t in (("doc_id", doc[row], np.int64), ("n", n[row], np.int32), ("size", counts, np.int32))},
+            "grams": _lists(grams[order], grams_in), "held": _lists(held.astype(np.int32), grams_in),
+        })
+
+    def assemble(group: pa.Table) -> pa.Table:
+        doc, n, size, grams, held = (_flat(group, c) for c in ("doc_id", "n", "size", "grams", "held"))
+        order = np.lexsort((n, doc))
+        first = np.ones(len(doc), bool)
+        first[1:] = (np.diff(doc[order]) != 0) | (np.diff(n[order]) != 0)
+        row = np.empty(len(doc), np.int64)
+        row[order] = np.cumsum(first) - 1
+        doc, n = doc[order[first]], n[order[first]].astype(np.int64)
+        of = np.repeat(row, size)
+        total = np.bincount(of, minlength=len(doc))
+        kept = 100 * total >= percent * n
+        order = np.argsort(of, kind="stable")
+        order = order[kept[of[order]]]
+        return pa.table({"doc_id": doc[kept], "n": n[kept], "grams": _lists(grams[order], total[kept]), "held": _lists(held[order], total[kept])})
 
     parts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         split, "block int, doc_id array<long>, n array<int>, sig array<long>, size array<int>, grams array<long>"
     )
-    return parts.groupBy("block").applyInArrow(merge, "doc_id long, n long, grams array<long>, held array<int>")
+    lists = parts.groupBy("block").applyInArrow(merge, "home int, doc_id array<long>, n array<int>, size array<int>, grams array<long>, held array<int>")
+    return lists.groupBy("home").applyInArrow(assemble, "doc_id long, n long, grams array<long>, held array<int>")
 
 
 def overlaps(a: np.ndarray, a_row: np.ndarray, rows_a: int, b: np.ndarray, b_row: np.ndarray, rows_b: int) -> np.ndarray:
@@ -255,12 +280,10 @@ def jaccard_components(spark, docs: DataFrame, percent: int = PERCENT, words: in
     """
     sets = stored(spark, set_sizes(docs, words), "ngram_sets")
     blocks = math.ceil((sets.agg(F.sum("n")).first()[0] or 0) / block) or 1
-    shared = stored(spark, shared_ngrams(docs, blocks, words), "shared_ngrams")
+    rows = stored(spark, sharing_rows(docs, blocks, percent, words), "sharing_rows")
 
     # Every link of a row covers this many of its n-grams at least, all of them shared.
     least = F.ceil(F.col("n") * percent / 100)
-    whole = shared.groupBy("doc_id", "n").agg(F.flatten(F.collect_list("grams")).alias("grams"), F.flatten(F.collect_list("held")).alias("held"))
-    rows = stored(spark, whole.where(F.size("grams") >= least), "sharing_rows")
     # Of the rarest n - least + 1 n-grams of a row, every linked row has one.  Unshared ones come first.
     rest = F.size("grams") - least + 1
     rare = F.slice(F.array_sort(F.arrays_zip("held", "grams")), F.lit(1), rest.cast("int"))
