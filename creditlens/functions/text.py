@@ -21,8 +21,9 @@ STRIP_PATTERN = f"^{WHITESPACE}+|{WHITESPACE}+$"
 # optional fraction and optional exponent.
 NUMBER_PATTERN = "^[+-]?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Commas outside double quotes (a quoted field may hold commas).
-CSV_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A CSV field that starts with a quote: its content, then what follows the closing quote.
+# Possessive repeats read each character once, however many quotes the line holds.
+CSV_QUOTED = '"([^"]*+(?:""[^"]*+)*+)"?+([^,]*+)'
 
 
 def strip_ws(c: Column | str) -> Column:
@@ -57,18 +58,17 @@ def number_from_text(c: Column | str) -> Column:
     return F.when(is_number_text(col), F.regexp_replace(col, ",", "").try_cast("double"))
 
 
-def unquote_stripped(c: Column | str) -> Column:
-    """For an already stripped field: remove surrounding double quotes, undo doubled quotes
-    inside them and strip the content again.  Unquoted text is returned unchanged."""
-    s = _col(c)
-    quoted = s.startswith('"') & s.endswith('"') & (F.length(s) >= 2)
-    inner = F.regexp_replace(s.substr(F.lit(2), F.length(s) - 2), '""', '"')
-    return F.when(quoted, strip_ws(inner)).otherwise(s)
+def csv_fields(line: Column) -> Column:
+    """The raw fields of a CSV line.  Quotes count only at the start of a field, so a stray
+    one, as in ``shop 5" pipe``, is plain text; an unclosed field reaches the line's end."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CSV_QUOTED}|[^,]*+)"), 1)
 
 
-def clean_upload_field(c: Column | str) -> Column:
-    """An uploaded CSV field as clean text: stripped, unquoted, missing tokens as null."""
-    return null_if_token(unquote_stripped(strip_ws(c)))
+def csv_value(c: Column | str) -> Column:
+    """The text that a raw CSV field stands for: without its quotes, doubled quotes undone."""
+    raw = _col(c)
+    inner = F.regexp_replace(F.regexp_extract(raw, f"^{CSV_QUOTED}", 1), '""', '"')
+    return F.when(raw.startswith('"'), F.concat(inner, F.regexp_extract(raw, f"^{CSV_QUOTED}", 2))).otherwise(raw)
 
 
 def _col(c: Column | str) -> Column:

@@ -3,7 +3,7 @@
 An upload is one file: line 0 is its header, the rest are data lines.  Headers use alias
 names and any column order, so each upload gets a *layout*: the position of every
 canonical column in its header.  The layout table (one small row per upload) is joined
-to the data lines on ``upload_id``; each line is split on commas outside quotes and its
+to the data lines on ``upload_id``; each line is split by the rules of CSV quoting and its
 fields are picked by position, cleaned and typed with JVM expressions only.
 """
 
@@ -19,12 +19,12 @@ from creditlens.functions.dates import parse_date_text
 from creditlens.functions.labels import at_least
 from creditlens.sources.tables import bounded_broadcast
 from creditlens.functions.text import (
-    CSV_SEPARATOR,
+    csv_fields,
+    csv_value,
     is_number_text,
     null_if_token,
     number_from_text,
     strip_ws,
-    unquote_stripped,
 )
 
 BOM = "﻿"
@@ -94,11 +94,6 @@ def first_deliveries(uploads: DataFrame) -> DataFrame:
     return first.select(F.col("_first.upload_id").alias("upload_id"))
 
 
-def split_fields(text: Column) -> Column:
-    """The fields of a CSV line, split on commas outside double quotes."""
-    return F.split(text, CSV_SEPARATOR, -1)
-
-
 def data_lines(uploads: DataFrame) -> DataFrame:
     """Non-blank data lines with their raw fields."""
     text = line_text()
@@ -106,7 +101,7 @@ def data_lines(uploads: DataFrame) -> DataFrame:
         uploads.filter(F.col("line_no") > 0)
         .select("upload_id", "line_no", text.alias("_text"))
         .filter(strip_ws("_text") != "")
-        .select("upload_id", "line_no", split_fields(F.col("_text")).alias("_fields"))
+        .select("upload_id", "line_no", csv_fields(F.col("_text")).alias("_fields"))
     )
 
 
@@ -125,9 +120,9 @@ def picked_fields(lines: DataFrame, layout: DataFrame, columns: Sequence[str]) -
         ],
     )
     # Clean in separate projections so each regular expression runs once per field.
-    stripped = raw.select("upload_id", "line_no", "_width_ok", *[strip_ws(c).alias(c) for c in columns])
-    unquoted = stripped.select("upload_id", "line_no", "_width_ok", *[unquote_stripped(c).alias(c) for c in columns])
-    return unquoted.select("upload_id", "line_no", "_width_ok", *[null_if_token(c).alias(c) for c in columns])
+    values = raw.select("upload_id", "line_no", "_width_ok", *[csv_value(c).alias(c) for c in columns])
+    stripped = values.select("upload_id", "line_no", "_width_ok", *[strip_ws(c).alias(c) for c in columns])
+    return stripped.select("upload_id", "line_no", "_width_ok", *[null_if_token(c).alias(c) for c in columns])
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Upload parsing against a plain Python reading of the same CSV lines."""
 
+import csv
 import re
 import unicodedata
 from datetime import date
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlens import schema as S
+from creditlens.functions.text import csv_fields, csv_value
 from creditlens.plans import uploads as UP
 from creditlens.sources import uploads as U
 from creditlens.sources.tables import read_table
@@ -22,8 +24,6 @@ def strip(s):
 
 def clean(field):
     f = strip(field)
-    if len(f) >= 2 and f.startswith('"') and f.endswith('"'):
-        f = strip(f[1:-1].replace('""', '"'))
     return None if f in S.NULL_TOKENS else f
 
 
@@ -66,7 +66,7 @@ def brute_force(uploads, aliases):
             text = re.sub("\r$", "", re.sub("^﻿", "", r["line"]))
             if strip(text) == "":
                 continue
-            fields = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', text)
+            fields = next(csv.reader([text]))
             if len(fields) != len(names):
                 quarantined.add((uid, r["line_no"]))
                 continue
@@ -120,7 +120,7 @@ def test_numeric_text_counts_match_plain_python(spark, request, folder):
         if strip(text) == "":
             continue
         names = [alias.get(strip(h), strip(h)) for h in re.sub("\r$", "", re.sub("^﻿", "", heads[r["upload_id"]])).split(",")]
-        fields = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', text)
+        fields = next(csv.reader([text]))
         for c in S.NUMERIC_ANSWERS:
             if c in names and names.index(c) < len(fields):
                 v = clean(fields[names.index(c)])
@@ -156,6 +156,20 @@ def test_csv_quoting_and_tokens(spark):
     assert reasons == {2: "bad_number:age", 3: "field_count"}
 
 
+def test_fields_follow_csv_quoting(spark):
+    # Made-up lines: stray, doubled, unclosed and very many quotes, empty fields.
+    lines = [
+        'R1,shop 5" pipe,3', 'a,"b,c",d', '"x ""y"" z",,', '"closed"late,1', '"un,closed', ',', 'plain', ' "lead",2', '""', '"""",1',
+        'R,"' + '""' * 50_000 + '",' + '"' * 3, ",".join(['"5,000"'] * 5_000),
+    ]
+    df = spark.createDataFrame(list(enumerate(lines)), "i int, line string").select("i", F.posexplode(csv_fields(F.col("line"))).alias("at", "raw"))
+    got = {}
+    for r in df.select("i", "at", csv_value("raw").alias("v")).orderBy("i", "at").collect():
+        got.setdefault(r["i"], []).append(r["v"])
+    csv.field_size_limit(1_000_000)
+    assert got == {i: next(csv.reader([line])) for i, line in enumerate(lines)}
+
+
 def test_quarantine_report_counts_every_failing_column(spark, data_dir):
     report = UP.upload_quarantine_report(spark, data_dir)
     lines = UP.parsed_uploads(spark, data_dir).quarantine.collect()
