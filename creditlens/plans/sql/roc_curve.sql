@@ -15,8 +15,8 @@ c AS (
   FROM d WINDOW w AS (PARTITION BY model_name, model_version ORDER BY score DESC ROWS UNBOUNDED PRECEDING)
 )
 SELECT model_name, model_version, NULL::DOUBLE AS threshold,
-       CASE WHEN N > 0 THEN 0.0 END AS fpr, CASE WHEN P > 0 THEN 0.0 END AS tpr FROM t
+       CASE WHEN N > 0 AND P > 0 THEN 0.0 END AS fpr, CASE WHEN N > 0 AND P > 0 THEN 0.0 END AS tpr FROM t
 UNION ALL
 SELECT c.model_name, c.model_version, score::DOUBLE,
-       CASE WHEN N > 0 THEN cn::DOUBLE / N END, CASE WHEN P > 0 THEN cp::DOUBLE / P END
+       CASE WHEN N > 0 AND P > 0 THEN cn::DOUBLE / N END, CASE WHEN N > 0 AND P > 0 THEN cp::DOUBLE / P END
 FROM c JOIN t USING (model_name, model_version)
