@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from creditlens.plans import explain, models, pipeline, preprocessing, profiles, sales, scores, survey, uploads
+from creditlens.plans import applicants, explain, models, pipeline, preprocessing, profiles, sales, scores, survey, uploads
 
 JOBS = {
     # survey responses
@@ -50,6 +50,7 @@ JOBS = {
     "hot_seller_daily_share": sales.hot_seller_daily_share,
     "payment_mix_by_district": sales.payment_mix_by_district,
     "applicant_features": sales.applicant_features,
+    "applicant_scores": applicants.applicant_scores,
     # score log
     "confusion_matrix": scores.confusion_matrix,
     "binary_metrics": scores.binary_metrics,
