@@ -219,9 +219,11 @@ def redact(docs: DataFrame, model: SecretModel, mark: str = "[SECRET]", path: st
         for batch in batches:
             texts = batch.column(at).to_pylist()
             for i, (text, source) in enumerate(zip(texts, batch.column(where).to_pylist(), strict=True)):
-                for a, b, _ in reversed(model.secrets(text, str(source or "")) if text else []):
-                    text = text[:a] + mark + text[b:]
-                texts[i] = text
+                found = model.secrets(text, str(source or "")) if text else []
+                if found:
+                    # What lies between the secrets, joined once however many there are.
+                    starts, ends = [a for a, _, _ in found], [b for _, b, _ in found]
+                    texts[i] = mark.join(text[b:a] for b, a in zip([0, *ends], [*starts, len(text)], strict=True))
             arrays = list(batch.columns)
             arrays[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(arrays, names=columns)
