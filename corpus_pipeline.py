@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays, with its new length."""
-    redacted = secrets.redact(docs, secrets.train(secrets.rule_labelled(docs)))
+    redacted = secrets.redact(docs, secrets.train_by_rules(docs))
     return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -19,13 +19,19 @@ from pyspark.sql import functions as F
 
 # A run of 12 or more characters of keys and hashes with a digit in it.
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}")
-# Any value given to a credential's name.
-GIVEN = re.compile(r"(?:passw(?:or)?d|pwd|secret|token|api_?key)[\"']?\s?[=:]\s?[\"']?([^\s\"'<>]{6,})", re.I)
+# Any value given to a name with a credential's word in it, such as secret_key or DB_PASSWORD_RO.
+# The name is read from its last such word on, which keeps the search linear.
+_WORD = r"(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private)[_-]?key)"
+GIVEN = re.compile(rf"{_WORD}(?:(?!{_WORD})[\w.-])*+[\"']?\s?[^\S\n]*+[=:]\s?[^\S\n]*+[\"']?([^\s\"'<>]{{6,}})", re.I)
+# The password of a URL such as scheme://user:password@host, and what stands before it.
+IN_URL = re.compile(r"://[^\s/:\"'<>]*+:([^\s/\"'<>]+)@")
+URL_USER = re.compile(r"://[^\s/:\"'<>]*:$")
 # Formats that providers give their keys.
 KNOWN_KEYS = re.compile(r"AKIA[A-Z2-7]{16}|ASIA[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[A-Za-z0-9_-]{35}|xox[abp]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{24,}")
 # Words before a value that speak for and against a secret, and words of stand-in values.
 CREDENTIAL_WORDS = re.compile(r"passw(?:or)?d|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth|bearer|pwd", re.I)
 HARMLESS_WORDS = re.compile(r"sha-?(?:1|256|512)|md5|checksum|digest|commit|revision|uuid|guid|etag|version|isbn|phone|card|order|invoice", re.I)
+PLAIN_WORD = re.compile(r"(?:[^\W\d_]?[^\W\d_A-Z]+|[A-Z]+)[.,;:!?)]*")
 STAND_INS = re.compile(r"example|changeme|dummy|sample|placeholder|your[_-]|x{4,}|0{6,}|1234567|abcdef|test", re.I)
 TEST_PATHS = re.compile(r"test|example|sample|fixture|mock|doc", re.I)
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
@@ -38,22 +44,25 @@ FINDING = "value string, before string, after string, path string"
 
 
 def find(text: str) -> list[tuple[int, int]]:
-    """Start and end of every candidate in a text, in order and without overlaps."""
-    given = [m.span(1) for m in GIVEN.finditer(text)] if "=" in text or ":" in text else []
-    spans, end = [], 0
-    for a, b in sorted(given + [m.span() for m in RANDOM.finditer(text)]):
-        if a >= end:
-            spans.append((a, b))
-            end = b
-    return spans
+    """Start and end of every candidate in a text, in order.
+
+    Candidates of different patterns may overlap: whether a long one is a secret says
+    nothing about a key or password inside it.
+    """
+    spans = {m.span() for pattern in (RANDOM, KNOWN_KEYS) for m in pattern.finditer(text)}
+    if ":" in text or "=" in text:
+        spans |= {m.span(1) for pattern in (GIVEN, IN_URL) for m in pattern.finditer(text)}
+    return sorted(spans)
 
 
-def rule_label(value: str, before: str) -> int | None:
+def rule_label(value: str, before: str, after: str = "") -> int | None:
     """1 for a sure secret, 0 for a sure false positive, None for what rules can't tell."""
     near = before[-24:]
+    if after[:1] == "@" and URL_USER.search(before):
+        return 0 if STAND_INS.search(value) else 1
     if STAND_INS.search(value) or UUID.fullmatch(value) or HARMLESS_WORDS.search(near) or value.strip("-+_/").replace("-", "").isdecimal():
         return 0
-    if KNOWN_KEYS.fullmatch(value) or (CREDENTIAL_WORDS.search(near) and len(set(value)) >= 6):
+    if KNOWN_KEYS.fullmatch(value) or (CREDENTIAL_WORDS.search(near) and len(set(value)) >= 6 and not PLAIN_WORD.fullmatch(value)):
         return 1
     return None
 
@@ -119,6 +128,8 @@ class SecretModel:
     usual: dict[str, float]
     forest: Forest = field(default_factory=Forest)
     threshold: float = 0.5
+    # Whether the rules decide what they can tell, and the forest only the rest.
+    by_rules: bool = False
 
     def features(self, value: str, before: str, after: str, path: str) -> list[float]:
         """Length, characters and their transitions, dictionary coverage, neighbouring words and path."""
@@ -142,13 +153,27 @@ class SecretModel:
 
     def scores(self, findings: list[tuple[str, str, str, str]]) -> np.ndarray:
         """The probability that each finding is a secret."""
-        return self.forest.predict(np.array([self.features(*f) for f in findings])) if findings else np.empty(0)
+        if not findings:
+            return np.empty(0)
+        scores = self.forest.predict(np.array([self.features(*f) for f in findings]))
+        if self.by_rules:
+            sure = [rule_label(value, before, after) for value, before, after, _ in findings]
+            scores = np.array([s if y is None else y for s, y in zip(scores, sure, strict=True)], float)
+        return scores
 
     def secrets(self, text: str, path: str) -> list[tuple[int, int, float]]:
-        """Start, end and score of each secret in a text."""
+        """Start, end and score of each secret in a text; overlapping ones count as one."""
         spans = find(text)
         scores = self.scores([(text[a:b], text[max(0, a - BEFORE) : a], text[b : b + AFTER], path) for a, b in spans])
-        return [(a, b, float(s)) for (a, b), s in zip(spans, scores, strict=True) if s >= self.threshold]
+        found: list[tuple[int, int, float]] = []
+        for (a, b), s in zip(spans, scores.tolist(), strict=True):
+            if s < self.threshold:
+                continue
+            if found and a < found[-1][1]:
+                start, end, score = found.pop()
+                a, b, s = start, max(b, end), max(s, score)
+            found.append((a, b, s))
+        return found
 
 
 def rule_labelled(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -158,10 +183,10 @@ def rule_labelled(docs: DataFrame, path: str = "source") -> DataFrame:
             rows = []
             for text, where in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for a, b in find(text):
-                    before = text[max(0, a - BEFORE) : a]
-                    label = rule_label(text[a:b], before)
+                    before, after = text[max(0, a - BEFORE) : a], text[b : b + AFTER]
+                    label = rule_label(text[a:b], before, after)
                     if label is not None:
-                        rows.append((text[a:b], before, text[b : b + AFTER], where or "", label))
+                        rows.append((text[a:b], before, after, where or "", label))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns[:4]), pa.array(columns[4], pa.int32())], names=["value", "before", "after", "path", "label"])
 
@@ -188,6 +213,13 @@ def train(findings: DataFrame, most: int = MOST_FINDINGS) -> SecretModel:
     return model
 
 
+def train_by_rules(docs: DataFrame) -> SecretModel:
+    """A model for texts without reviewed findings: rules decide the clear cases, and a forest trained on them the others."""
+    model = train(rule_labelled(docs))
+    model.by_rules = True
+    return model
+
+
 def scan(docs: DataFrame, model: SecretModel, key: str = "doc_id", path: str = "source") -> DataFrame:
     """Rows ``(key, start, end, score, value)``, one per secret, places counted in characters from 0.
 
@@ -234,4 +266,4 @@ def redact(docs: DataFrame, model: SecretModel, mark: str = "[SECRET]", path: st
 def find_secrets(spark, data_dir: str) -> DataFrame:
     """Every secret in the documents of a data folder, by a forest trained on their clear cases."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return scan(docs, train(rule_labelled(docs)))
+    return scan(docs, train_by_rules(docs))
