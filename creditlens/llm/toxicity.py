@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.llm.bpe import text_steps
+from creditlens.llm.storage import stored
 from creditlens.llm.words import word_hashes, word_starts
 
 BUCKETS = 1 << 16
@@ -28,6 +29,10 @@ BATCH = 64
 RATE = 0.15
 # Added to the squared gradients of a word: the more, the less a word seen once is trusted.
 FIRST_STEP = 0.01
+# Parts of the training rows, each scored by a network that has not seen it.
+FOLDS = 4
+# Scores that can become a threshold.
+THRESHOLDS = [round(0.05 * k, 2) for k in range(1, 20)]
 # Rows of a language needed to set a threshold of its own.
 LANGUAGE_ROWS = 100
 
@@ -174,23 +179,47 @@ class ToxicityModel:
         return score >= threshold
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
-    """The threshold with the best F1 score, the one nearest 0.5 among equals."""
-    def f1(t: float) -> float:
-        found = scores >= t
-        return 2 * weights[found & (labels == 1)].sum() / max(weights[found].sum() + weights[labels == 1].sum(), 1e-12)
+def best_threshold(counts: np.ndarray) -> float:
+    """The threshold with the best F1 score, the one nearest 0.5 among equals.
 
-    return max((round(0.05 * k, 2) for k in range(1, 20)), key=lambda t: (round(f1(t), 6), -abs(t - 0.5)))
+    ``counts`` has a row per label, 0 and 1, and says how many texts reach exactly the first
+    0, 1, 2, ... of ``THRESHOLDS``.
+    """
+    found = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
+    f1 = 2 * found[1] / np.maximum(found.sum(axis=0) + found[1, 0], 1e-12)
+    return max(zip(THRESHOLDS, f1[1:].tolist(), strict=True), key=lambda x: (round(x[1], 6), -abs(x[0] - 0.5)))[0]
+
+
+def unseen_margins(docs: DataFrame, nets: list[TextCnn], fold_of: dict) -> DataFrame:
+    """Rows ``(doc_id, lang, net, margin)``: each text's raw score by a network that was not trained on it.
+
+    ``fold_of`` gives the network's place in ``nets`` for the ids of training rows; the first scores all others.
+    """
+    rows = docs.select("doc_id", "lang", "text")
+    schema = rows.select("doc_id", "lang", F.lit(0).alias("net"), F.lit(0.0).alias("margin")).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.array([fold_of.get(i, 0) for i in batch.column(0).to_pylist()], np.int32)
+            texts, margins = batch.column(2).to_pylist(), np.zeros(len(own))
+            for k in np.unique(own).tolist():
+                members = np.flatnonzero(own == k)
+                margins[members] = np.concatenate([nets[k].margins(part) for _, part in text_steps([texts[i] for i in members], 1_000_000)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(own), pa.array(margins)], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = ROWS_PER_CLASS, longest: int = LONGEST_TRAINING_TEXT) -> ToxicityModel:
-    """Train on the labelled documents, at most ``rows_per_class`` of each class.
+    """Train on the labelled documents: the network on a sample, calibration and thresholds on all.
 
     ``labels`` holds ``doc_id`` and a column of 0, 1 or null; ``docs`` holds ``doc_id``,
-    ``text`` and, for the thresholds only, ``lang``.  The rows are those whose ids hash
-    lowest.  Three quarters fit the network; the rest, weighted to the classes' true
-    shares, fit the calibration and the thresholds.  With one class only, every text gets
-    that class's share as its score.
+    ``text`` and, for the thresholds only, ``lang``.  The network learns from at most
+    ``rows_per_class`` rows of each class, those whose ids hash lowest, less one fold; each
+    other fold is left out by a further network.  Then every labelled document, however long,
+    is scored by a network that has not seen it.  Counts of these scores, weighted to the
+    classes' true shares, calibrate each network and set the thresholds.  With one class
+    only, every text gets that class's share as its score.
     """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("y"))
     totals = {r["y"]: r["n"] for r in known.groupBy("y").agg(F.count("*").alias("n")).collect()}
@@ -204,27 +233,38 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_cla
         cnn.shift = 30.0 if 1 in totals else -30.0
         return ToxicityModel(cnn, {})
     rows = (
-        docs.where(F.octet_length("text") <= longest).select("doc_id", "text", "lang")
+        docs.where(F.octet_length("text") <= longest).select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"], kind="stable")
     )
+    if rows.empty:
+        return ToxicityModel(cnn, {})
     y, texts = rows["y"].to_numpy(), rows["text"].tolist()
     rng = np.random.default_rng(0)
-    held = np.zeros(len(y), bool)
+    fold_of = {}
     for c in (0, 1):
-        members = rng.permutation(np.flatnonzero(y == c))
-        held[members[: len(members) // 4]] = True
-    cnn.fit([t for t, h in zip(texts, held, strict=True) if not h], y[~held])
-    held_texts = [t for t, h in zip(texts, held, strict=True) if h]
-    if held_texts:
-        margins = np.concatenate([cnn.margins(run) for _, run in text_steps(held_texts)])
-        weights = np.array([totals[c] / max(1, (y[held] == c).sum()) for c in y[held]])
-        cnn.calibrate(margins, y[held], weights * len(weights) / weights.sum())
-        scores = np.concatenate([cnn.scores(run) for _, run in text_steps(held_texts)])
-        lang = rows["lang"].to_numpy()[held]
-        own = {v: lang == v for v in sorted({v for v in lang if v})}
-        thresholds = {v: best_threshold(scores[m], y[held][m], weights[m]) for v, m in own.items() if m.sum() >= LANGUAGE_ROWS and 0 < y[held][m].mean() < 1}
-        return ToxicityModel(cnn, thresholds, best_threshold(scores, y[held], weights))
-    return ToxicityModel(cnn, {})
+        ids = rows["doc_id"][y == c].drop_duplicates().tolist()
+        fold_of |= {ids[i]: FOLDS - 1 - k % FOLDS for k, i in enumerate(rng.permutation(len(ids)).tolist())}
+    own = np.array([fold_of[i] for i in rows["doc_id"].tolist()])
+    nets = [cnn, *(TextCnn() for _ in range(FOLDS - 1))]
+    for k, net in enumerate(nets):
+        if (own != k).any():
+            net.fit([t for t, f in zip(texts, own, strict=True) if f != k], y[own != k])
+    margins = stored(docs.sparkSession, unseen_margins(docs, nets, fold_of).join(known, "doc_id").select("lang", "y", "net", "margin"), "toxicity_margins")
+
+    bins = margins.groupBy("net", "y", F.floor(F.col("margin") * 20)).agg(F.avg("margin").alias("margin"), F.count("*").alias("n")).orderBy("net", "y", "margin").toPandas()
+    score = F.lit(0.0)
+    for k, net in enumerate(nets):
+        seen = bins[bins["net"] == k]
+        if seen["y"].nunique() == 2:
+            weights = (seen["n"] * seen["y"].map(totals) / seen.groupby("y")["n"].transform("sum")).to_numpy(float)
+            net.calibrate(seen["margin"].to_numpy(), seen["y"].to_numpy(), weights * seen["n"].sum() / weights.sum())
+        score = F.when(F.col("net") == k, 1 / (1 + F.exp(-(F.col("margin") * net.slope + net.shift)))).otherwise(score)
+    reached = sum((score >= t).cast("int") for t in THRESHOLDS)
+    counts: dict[str | None, np.ndarray] = {}
+    for r in margins.groupBy("lang", "y", reached.alias("reached")).agg(F.count("*").alias("n")).collect():
+        counts.setdefault(r["lang"], np.zeros((2, len(THRESHOLDS) + 1)))[r["y"], r["reached"]] = r["n"]
+    thresholds = {v: best_threshold(c) for v, c in sorted((v, c) for v, c in counts.items() if v) if c.sum() >= LANGUAGE_ROWS and c.sum(axis=1).all()}
+    return ToxicityModel(cnn, thresholds, best_threshold(sum(counts.values())))
 
 
 def add_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
