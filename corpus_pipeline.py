@@ -22,10 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = ngram_join.jaccard_components(spark, docs)
-    copies = stored(spark, groups.where("doc_id != component_id").select("doc_id"), "near_copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may repeat or be null.
+    """
+    rows = stored(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = ngram_join.jaccard_components(spark, rows.select(F.col("__row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "__row")
+    groups = stored(spark, groups.join(rows.select("__row", "doc_id"), "__row"), "near_copy_groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")).select("first.__row")
+    copies = stored(spark, groups.join(first, "__row", "left_anti").select("__row"), "near_copies")
+    return rows.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

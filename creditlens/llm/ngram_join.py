@@ -99,18 +99,17 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 
 def sharing_rows(docs: DataFrame, blocks: int, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
-    """Documents that share at least ``percent`` of their n-grams with documents of other sets.
+    """N-gram sets that share at least ``percent`` of their n-grams with other sets.
 
-    Rows ``(doc_id, n, grams, held)``: ``n`` is the size of the document's whole set,
-    ``grams`` are the shared n-grams and ``held`` says how many sets hold each.  Of equal
-    sets only the document with the smallest id is returned.  N-grams first meet by block of
-    columns, then go back to their documents; both ways they travel as long lists, so the
-    number of rows does not grow with the documents in a block.
+    Rows ``(set_id, n, grams, held)``: ``set_id`` is the first half of the set's signature,
+    so it needs no ids of documents, ``n`` is the size of the whole set, ``grams`` are the
+    shared n-grams and ``held`` says how many sets hold each.  N-grams first meet by block of
+    columns, then go back to their sets; both ways they travel as long lists, so the number
+    of rows does not grow with the documents in a block.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for at, texts in text_steps(batch.column(1).to_pylist(), 4_000_000):
+            for _, texts in text_steps(batch.column(0).to_pylist(), 4_000_000):
                 grams, counts = ngram_sets(texts, words)
                 if not len(grams):
                     continue
@@ -123,15 +122,15 @@ def sharing_rows(docs: DataFrame, blocks: int, percent: int = PERCENT, words: in
                 of, docs_in = np.unique(runs // np.uint64(len(texts)), return_counts=True)
                 grams_in = np.add.reduceat(sizes, np.cumsum(docs_in) - docs_in)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(of.astype(np.int32)), *(_lists(c[row], docs_in) for c in (ids[at : at + len(texts)], counts.astype(np.int32), sig)), _lists(sizes.astype(np.int32), docs_in), _lists(grams[order].view(np.int64), grams_in)],
-                    names=["block", "doc_id", "n", "sig", "size", "grams"],
+                    [pa.array(of.astype(np.int32)), *(_lists(c[row], docs_in) for c in (sig, counts.astype(np.int32))), _lists(sizes.astype(np.int32), docs_in), _lists(grams[order].view(np.int64), grams_in)],
+                    names=["block", "set_id", "n", "size", "grams"],
                 )
 
     def merge(group: pa.Table) -> pa.Table:
-        doc, n, sig, size, grams = (_flat(group, c) for c in ("doc_id", "n", "sig", "size", "grams"))
-        order = np.lexsort((doc, n, sig))
+        doc, n, size, grams = (_flat(group, c) for c in ("set_id", "n", "size", "grams"))
+        order = np.lexsort((n, doc))
         first = np.ones(len(doc), bool)
-        first[1:] = (np.diff(sig[order]) != 0) | (np.diff(n[order]) != 0)
+        first[1:] = (np.diff(doc[order]) != 0) | (np.diff(n[order]) != 0)
         kept = np.zeros(len(doc), bool)
         kept[order[first]] = True
         of = np.repeat(np.arange(len(doc)), size)
@@ -149,12 +148,12 @@ def sharing_rows(docs: DataFrame, blocks: int, percent: int = PERCENT, words: in
         homes, docs_in = np.unique(home[row], return_counts=True)
         grams_in = np.unique(home[of[order]], return_counts=True)[1]
         return pa.table({
-            "home": homes.astype(np.int32), **{c: _lists(x.astype(t), docs_in) for c, x, t in (("doc_id", doc[row], np.int64), ("n", n[row], np.int32), ("size", counts, np.int32))},
+            "home": homes.astype(np.int32), **{c: _lists(x.astype(t), docs_in) for c, x, t in (("set_id", doc[row], np.int64), ("n", n[row], np.int32), ("size", counts, np.int32))},
             "grams": _lists(grams[order], grams_in), "held": _lists(held.astype(np.int32), grams_in),
         })
 
     def assemble(group: pa.Table) -> pa.Table:
-        doc, n, size, grams, held = (_flat(group, c) for c in ("doc_id", "n", "size", "grams", "held"))
+        doc, n, size, grams, held = (_flat(group, c) for c in ("set_id", "n", "size", "grams", "held"))
         order = np.lexsort((n, doc))
         first = np.ones(len(doc), bool)
         first[1:] = (np.diff(doc[order]) != 0) | (np.diff(n[order]) != 0)
@@ -166,13 +165,13 @@ def sharing_rows(docs: DataFrame, blocks: int, percent: int = PERCENT, words: in
         kept = 100 * total >= percent * n
         order = np.argsort(of, kind="stable")
         order = order[kept[of[order]]]
-        return pa.table({"doc_id": doc[kept], "n": n[kept], "grams": _lists(grams[order], total[kept]), "held": _lists(held[order], total[kept])})
+        return pa.table({"set_id": doc[kept], "n": n[kept], "grams": _lists(grams[order], total[kept]), "held": _lists(held[order], total[kept])})
 
-    parts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        split, "block int, doc_id array<long>, n array<int>, sig array<long>, size array<int>, grams array<long>"
+    parts = docs.select(F.col("text").cast("string")).mapInArrow(
+        split, "block int, set_id array<long>, n array<int>, size array<int>, grams array<long>"
     )
-    lists = parts.groupBy("block").applyInArrow(merge, "home int, doc_id array<long>, n array<int>, size array<int>, grams array<long>, held array<int>")
-    return lists.groupBy("home").applyInArrow(assemble, "doc_id long, n long, grams array<long>, held array<int>")
+    lists = parts.groupBy("block").applyInArrow(merge, "home int, set_id array<long>, n array<int>, size array<int>, grams array<long>, held array<int>")
+    return lists.groupBy("home").applyInArrow(assemble, "set_id long, n long, grams array<long>, held array<int>")
 
 
 def overlaps(a: np.ndarray, a_row: np.ndarray, rows_a: int, b: np.ndarray, b_row: np.ndarray, rows_b: int) -> np.ndarray:
@@ -210,15 +209,15 @@ def overlaps(a: np.ndarray, a_row: np.ndarray, rows_a: int, b: np.ndarray, b_row
 def tile_links(ngrams: DataFrame, members: DataFrame, percent: int, tile: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the linked rows of each group.
 
-    ``ngrams`` holds ``doc_id``, ``n`` and ``grams``; ``members`` each row's group, as
-    ``doc_id`` and ``component_id``.  Tiles are planned on the sizes alone, so the n-grams
+    ``ngrams`` holds ``set_id``, ``n`` and ``grams``; ``members`` each row's group, as
+    ``set_id`` and ``component_id``.  Tiles are planned on the sizes alone, so the n-grams
     move only once rows have their places.
     Groups below a tile's size share a task with others.  A larger group is dealt out by
     size class: linked rows differ in size by less than one class, so a class only meets
     itself and the next.
     """
     ratio = -math.log(percent / 100)
-    rows = ngrams.select("doc_id", "n", F.size("grams").alias("size")).join(members, "doc_id")
+    rows = ngrams.select("set_id", "n", F.size("grams").alias("size")).join(members, "set_id")
     rows = rows.withColumn("grade", F.floor(F.log(F.col("n").cast("double")) / ratio + 1e-9).cast("int"))
     groups = rows.groupBy("component_id").agg(F.sum("size").alias("total"))
     small = groups.where(F.col("total") <= tile)
@@ -230,9 +229,9 @@ def tile_links(ngrams: DataFrame, members: DataFrame, percent: int, tile: int) -
 
     alone = rows.join(small, "component_id").select(
         F.lit(None).cast("long").alias("g"), F.pmod(F.xxhash64("component_id"), F.lit(bins)).alias("k1"), F.lit(0).alias("t1"),
-        F.lit(0).cast("long").alias("k2"), F.lit(0).alias("t2"), F.lit(True).alias("left"), F.lit(True).alias("right"), "doc_id",
+        F.lit(0).cast("long").alias("k2"), F.lit(0).alias("t2"), F.lit(True).alias("left"), F.lit(True).alias("right"), "set_id",
     )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int")
     large = rows.join(groups.where(F.col("total") > tile), "component_id").join(plan, ["component_id", "grade"]).withColumn("own", own)
     upto = lambda c: F.sequence(F.lit(0), F.col(c) - 1)
     place = lambda k1, t1, k2, t2, left, right: F.struct(
@@ -242,11 +241,11 @@ def tile_links(ngrams: DataFrame, members: DataFrame, percent: int, tile: int) -
     none = F.array().cast("array<struct<k1:bigint,t1:int,k2:bigint,t2:int,left:boolean,right:boolean>>")
     up = F.when(F.col("above") > 0, F.transform(upto("above"), lambda t: place(grade, F.col("own"), grade + 1, t, yes, no))).otherwise(none)
     down = F.when(F.col("below") > 0, F.transform(upto("below"), lambda t: place(grade - 1, t, grade, F.col("own"), no, yes))).otherwise(none)
-    split = large.withColumn("p", F.explode(F.concat(same, up, down))).select(F.col("component_id").alias("g"), "p.*", "doc_id")
+    split = large.withColumn("p", F.explode(F.concat(same, up, down))).select(F.col("component_id").alias("g"), "p.*", "set_id")
 
     def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by("doc_id")
-        doc, n, left, right = (group.column(c).to_numpy() for c in ("doc_id", "n", "left", "right"))
+        group = group.sort_by("set_id")
+        doc, n, left, right = (group.column(c).to_numpy() for c in ("set_id", "n", "left", "right"))
         lengths = group.column("grams").combine_chunks().value_lengths().to_numpy()
         grams, of = _flat(group, "grams"), np.repeat(np.arange(len(doc)), lengths)
         a, b = np.flatnonzero(left), np.flatnonzero(right)
@@ -266,16 +265,17 @@ def tile_links(ngrams: DataFrame, members: DataFrame, percent: int, tile: int) -
         some = np.flatnonzero(low != np.arange(len(doc)))
         return pa.table({"a": doc[some], "b": doc[low[some]]})
 
-    placed = alone.unionByName(split).join(ngrams.select("doc_id", "n", "grams"), "doc_id")
+    placed = alone.unionByName(split).join(ngrams.select("set_id", "n", "grams"), "set_id")
     return placed.groupBy("g", "k1", "t1", "k2", "t2").applyInArrow(run, "a long, b long")
 
 
 def jaccard_components(spark, docs: DataFrame, percent: int = PERCENT, words: int = WORDS, block: int = BLOCK_NGRAMS, tile: int = TILE_NGRAMS) -> DataFrame:
     """Connect documents whose n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
-    ``docs`` holds ``doc_id``, unique and not null, and ``text``.  Rows
-    ``(doc_id, n_shingles, component_id)``, one per document: the size of its set and the
-    smallest id reachable by links, its own if it has none.  A null text, or one without
+    ``docs`` holds ``doc_id`` and ``text``.  Rows ``(doc_id, n_shingles, component_id)``, one
+    per row of ``docs``: the size of its set and the smallest id reachable by links, its own
+    if it has none.  Ids may repeat or be null: rows are linked by their texts alone, and
+    ``component_id`` is null only if no linked row has an id.  A null text, or one without
     words, has an empty set and links with nothing.
     """
     sets = stored(spark, set_sizes(docs, words), "ngram_sets")
@@ -287,16 +287,19 @@ def jaccard_components(spark, docs: DataFrame, percent: int = PERCENT, words: in
     # Of the rarest n - least + 1 n-grams of a row, every linked row has one.  Unshared ones come first.
     rest = F.size("grams") - least + 1
     rare = F.slice(F.array_sort(F.arrays_zip("held", "grams")), F.lit(1), rest.cast("int"))
-    postings = stored(spark, rows.select("doc_id", F.explode(rare["grams"]).alias("gram")), "rare_ngrams")
-    centres = postings.groupBy("gram").agg(F.min("doc_id").alias("b"), F.count("*").alias("many")).where("many > 1")
-    groups = connected_components(spark, postings.join(centres, "gram").select(F.col("doc_id").alias("a"), "b"))
+    postings = stored(spark, rows.select("set_id", F.explode(rare["grams"]).alias("gram")), "rare_ngrams")
+    centres = postings.groupBy("gram").agg(F.min("set_id").alias("b"), F.count("*").alias("many")).where("many > 1")
+    groups = connected_components(spark, postings.join(centres, "gram").select(F.col("set_id").alias("a"), "b"))
 
-    members = groups.withColumnRenamed("id", "doc_id")
+    members = groups.withColumnRenamed("id", "set_id")
     links = connected_components(spark, stored(spark, tile_links(rows, members, percent, tile), "ngram_links"))
 
-    equal = sets.where("n > 0").groupBy("sig", "sig2", "n").agg(F.min("doc_id").alias("rep")).join(links.withColumnRenamed("id", "rep"), "rep", "left")
+    equal = sets.where("n > 0").groupBy("sig", "sig2", "n").agg(F.min("doc_id").alias("rep")).join(links.withColumnRenamed("id", "sig"), "sig", "left")
+    equal = stored(spark, equal, "equal_sets")
+    lowest = equal.where("component_id is not null").groupBy("component_id").agg(F.min("rep").alias("low"))
+    equal = equal.join(lowest, "component_id", "left").select("sig", "sig2", "n", F.coalesce("low", "rep").alias("low"))
     return sets.join(equal, ["sig", "sig2", "n"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "rep", "doc_id").alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("low")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 

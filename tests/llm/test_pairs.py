@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 import corpus_pipeline
 from creditlens.llm import embeddings, ngram_join, topk, warc
 from creditlens.llm.storage import connected_components
@@ -104,6 +105,17 @@ def test_jaccard_join_of_nothing(spark):
     assert ngram_join.jaccard_components(spark, docs).count() == 0
 
 
+def test_null_and_repeated_ids(spark):
+    one, other = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(None, one), (7, one + " end"), (7, other), (3, other + " end"), (5, "alone in the whole wide table"), (5, None), (None, "no id and no copy either here"), (9, one), (9, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.component_id) for r in ngram_join.jaccard_components(spark, docs).collect()]
+    want = [(None, 7), (7, 7), (7, 3), (3, 3), (5, 5), (5, 5), (None, None), (9, 7), (9, 7)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[1], rows[3], *rows[4:7]], key=str)
+
+
 def arc(version, records):
     fields = " ".join(warc.ARC_FIELDS[version])
     about = f"{version} 0 made-up\n{fields}\n"
