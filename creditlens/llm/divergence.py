@@ -115,22 +115,28 @@ def references(measured: DataFrame) -> DataFrame:
 
 
 def distances(measured: DataFrame, usual: DataFrame) -> DataFrame:
-    """Add the distances of each document's histograms to its language's references, null where they are no evidence."""
-    df = measured.join(bounded_broadcast(usual, MAX_LANGUAGES), "lang", "left")
-    # Between markers 1, 2, ... a sorted list holds as many further 1s, 2s, ... as the text has of each word.
-    known = F.filter(F.transform("short", lambda w: F.array_position("word", w)), lambda x: x > 0)
-    df = df.withColumn("_places", F.sort_array(F.concat(known, F.sequence(F.lit(1).cast("long"), (F.size("word") + 1).cast("long")))))
-    counts = F.transform("word", lambda w, k: F.array_position("_places", k + 2) - F.array_position("_places", k + 1) - 1)
-    df = df.withColumn("_shares", F.transform(counts, lambda x: x / F.greatest("n_words", F.lit(1))))
+    """Add the distances of each document's histograms to its language's references, null where they are no evidence.
+
+    ``row`` tells the documents apart.
+    """
+    common = bounded_broadcast(usual.select("lang", F.posexplode("word").alias("bin", "word")), MAX_LANGUAGES * COMMON_WORDS)
+    # All words of a document are in one task, which sends one row for it.
+    counts = (
+        measured.where(F.col("n_words") >= LEAST_WORDS).select("row", "lang", F.explode("short").alias("word")).join(common, ["lang", "word"])
+        .groupBy("row").agg(F.array(*[F.count_if(F.col("bin") == k) for k in range(COMMON_WORDS)]).alias("_counts"))
+    )
+    df = measured.drop("short").join(bounded_broadcast(usual, MAX_LANGUAGES), "lang", "left").join(counts, "row", "left")
+    shares = F.transform(F.coalesce("_counts", F.array_repeat(F.lit(0).cast("long"), COMMON_WORDS)), lambda x: x / F.greatest("n_words", F.lit(1)))
+    df = df.withColumn("_shares", shares)
 
     def whole(shares: str) -> Column:
-        """With a last bin for all other words."""
-        return F.concat(shares, F.array(1 - F.aggregate(shares, F.lit(0.0), lambda a, x: a + x)))
+        """With a first bin for all other words."""
+        return F.concat(F.array(1 - F.aggregate(shares, F.lit(0.0), lambda a, x: a + x)), shares)
 
     size = F.aggregate("classes", F.lit(0), lambda a, x: a + x)
     enough = F.col("n_words") >= LEAST_WORDS
     return df.select(
-        *measured.columns,
+        *[c for c in measured.columns if c != "short"],
         F.when(enough, js_distance(F.transform("classes", lambda x: x / size), F.col("usual_classes"))).alias("character_distance"),
         F.when(enough, js_distance(whole("_shares"), whole("usual_words"))).alias("word_distance"),
     )
@@ -146,7 +152,7 @@ def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     words; documents without a language are a language of their own.
     """
     measured = measure(docs).withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    measured = stored(spark, measured, "measured_documents")
+    measured = stored(spark, measured.withColumn("row", F.monotonically_increasing_id()), "measured_documents")
     usual = stored(spark, references(measured), "language_references")
     chance = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
     far = (F.col("character_distance") > CHARACTER_DISTANCE + chance) | (F.col("word_distance") > WORD_DISTANCE + chance)
