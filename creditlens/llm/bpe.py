@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ LONG_WORD = 64
 NO_MERGE = np.int32(2**31 - 1)
 # Pieces remembered in one Python worker (about 200 bytes each).
 REMEMBERED = 1_000_000
-# Characters of text encoded together, which bounds the memory of one step.
-STEP_CHARS = 4_000_000
+# Bytes of text encoded together, which bounds the memory of one step.
+STEP_BYTES = 2_000_000
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUT = re.compile(r" (?=\S)")
@@ -152,19 +153,69 @@ class Encoder:
 
     def _learn(self, pieces: set[str], known: dict[str, bytes], lead: str) -> None:
         """Encode new pieces; ``lead`` is the space that stood before them, or nothing."""
-        split = [[lead + p] if p.isalpha() else WORDS.findall(lead + p) for p in pieces]
+        plain = [p for p in pieces if p.isalpha()]
+        mixed = {p: WORDS.findall(lead + p) for p in pieces.difference(plain)}
         # Pieces often differ in punctuation only, so each of their words is encoded once.
-        words = list({w for own in split for w in own})
+        words = list({lead + p for p in plain}.union(*mixed.values()))
         ids = dict(zip(words, self.encode_words([w.encode("utf-8", "replace") for w in words]), strict=True))
-        for piece, own in zip(pieces, split, strict=True):
-            known[piece] = ids[own[0]] if len(own) == 1 else b"".join([ids[w] for w in own])
+        known.update((p, ids[lead + p]) for p in plain)
+        known.update((p, b"".join(map(ids.__getitem__, own))) for p, own in mixed.items())
+
+    def _ids(self, pieces: list[str], known: dict[str, bytes], lead: str) -> list[bytes]:
+        """The ids of each piece, learnt where they aren't known."""
+        found = list(map(known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn({pieces[i] for i in new}, known, lead)
+        for i in new:
+            found[i] = known[pieces[i]]
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as arrays of 32-bit integers."""
+        """The ids of each text, as arrays of 32-bit integers.
+
+        Texts are cut at spaces and every different piece is looked up once; then the ids of
+        all pieces are put together by their places.
+        """
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if len(self.known_first) > REMEMBERED // 4:
             self.known_first.clear()
+        if not texts:
+            return []
+        lists = pc.split_pattern(pa.array([t.encode("utf-8", "replace") for t in texts], pa.large_binary()).cast(pa.large_string()), " ")
+        ends = lists.offsets.to_numpy()[1:]
+        starts = ends - pc.list_value_length(lists).to_numpy()
+        coded = lists.flatten().dictionary_encode()
+        codes, pieces = coded.indices.to_numpy(), coded.dictionary
+        # Pieces that are empty or start with white space belong to longer runs of it, which are cut elsewhere.
+        inner = np.ones(len(codes), bool)
+        inner[starts] = False
+        spaced = pc.or_(pc.equal(pieces, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(pieces, 0, 1))).to_numpy(zero_copy_only=False)
+        apart = np.bitwise_or.reduceat(spaced[codes] & inner, starts)
+        for special in self.special:
+            apart |= np.fromiter((special in t for t in texts), bool, len(texts))
+        inner &= ~np.repeat(apart, ends - starts)
+
+        used = np.zeros(len(pieces), bool)
+        used[codes[inner]] = True
+        place = (np.cumsum(used) - 1)[codes]
+        place[starts] = used.sum() + np.arange(len(texts))
+        found = self._ids(pieces.filter(pa.array(used)).to_pylist(), self.known, " ") + self._ids(pieces.take(pa.array(codes[starts])).to_pylist(), self.known_first, "")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins = np.cumsum(sizes) - sizes
+        flat = np.frombuffer(b"".join(found), "<i4")
+        chosen = inner
+        chosen[starts] = ~apart
+        place = place[chosen]
+        counts = sizes[place]
+        after = np.cumsum(counts)
+        ids = flat[np.repeat(begins[place] - after + counts, counts) + np.arange(counts.sum())]
+        bounds = np.concatenate([[0], after])[np.concatenate([[0], np.cumsum(chosen)])[np.append(starts, len(codes))]].tolist()
+        others = iter(self._encode_apart([t for t, a in zip(texts, apart.tolist(), strict=True) if a]))
+        return [next(others) if a else ids[low:high] for a, low, high in zip(apart.tolist(), bounds, bounds[1:], strict=False)]
+
+    def _encode_apart(self, texts: list[str]) -> list[np.ndarray]:
+        """``encode`` for texts with special tokens or runs of white space."""
         parts: list[list[str] | int] = []
         ends = []
         for text in texts:
@@ -217,15 +268,13 @@ def encoder(vocabulary: str) -> Encoder:
     return _encoders[key]
 
 
-def text_steps(texts: list[str | None], chars: int = STEP_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of about ``chars`` characters, each with the place of its first; null is empty."""
-    start, size, run = 0, 0, []
-    for i, text in enumerate(texts):
-        run.append(text or "")
-        size += len(run[-1])
-        if size >= chars or i == len(texts) - 1:
-            yield start, run
-            start, size, run = i + 1, 0, []
+def text_steps(texts: pa.Array, size: int = STEP_BYTES) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts of about ``size`` bytes, each with the place of its first; null is empty."""
+    before = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), len(texts)]
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        if low < high:
+            yield low, texts.slice(low, high - low).fill_null("").to_pylist()
 
 
 def encode_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None) -> DataFrame:
@@ -237,7 +286,7 @@ def encode_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", vocab
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(content)
         for batch in batches:
-            for at, texts in text_steps(batch.column(1).to_pylist()):
+            for at, texts in text_steps(batch.column(1)):
                 ids = bpe.encode(texts)
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 values = pa.array(np.concatenate(ids), pa.int32())
@@ -264,7 +313,7 @@ def round_trip(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabul
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(content)
         for batch in batches:
-            for at, texts in text_steps(batch.column(1).to_pylist()):
+            for at, texts in text_steps(batch.column(1)):
                 counts, ids_hash, text_hash, exact = [], [], [], []
                 for text_, ids in zip(texts, bpe.encode(texts), strict=True):
                     decoded = bpe.decode(ids)

@@ -82,7 +82,7 @@ def set_sizes(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """Rows ``(doc_id, n, sig, sig2)``: the size and signature of each document's n-gram set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in text_steps(batch.column(1).to_pylist(), 2_000_000):
+            for at, texts in text_steps(batch.column(1), 500_000):
                 grams, counts = ngram_sets(texts, words)
                 sig, sig2 = signatures(grams, counts)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *map(pa.array, (counts, sig, sig2))], names=["doc_id", "n", "sig", "sig2"])
@@ -109,7 +109,7 @@ def sharing_rows(docs: DataFrame, blocks: int, percent: int = PERCENT, words: in
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_steps(batch.column(0).to_pylist(), 4_000_000):
+            for _, texts in text_steps(batch.column(0), 2_000_000):
                 grams, counts = ngram_sets(texts, words)
                 if not len(grams):
                     continue

@@ -18,8 +18,8 @@ END_OF_TEXT = 2
 CAPACITY = 1024
 # Pieces that one task packs; the more, the fewer sequences stay partly empty.
 GROUP_PIECES = 60_000
-# Bins in a row that could not be emptied before the search ends.
-MOST_FAILURES = 3
+# Times that the search gathers room and still empties no bin before it ends.
+PASSES = 3
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
@@ -45,93 +45,153 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def subset_sums(sizes: list[int]) -> int:
+    """Bit t is set if one item, or two together, have t tokens."""
+    one = two = 0
+    for size in sizes:
+        two |= one << size
+        one |= 1 << size
+    return one | two
+
+
+class UnderfullBins:
+    """Bins with room, by the room they have and by the sums of one or two of their items."""
+
+    def __init__(self, sizes: list[int], bins: list[list[int]], capacity: int) -> None:
+        self.sizes = sizes
+        self.held = [list(b) for b in bins]
+        self.room = [capacity - sum(sizes[i] for i in b) for b in bins]
+        self.sums = [0] * len(bins)
+        self.by_room: dict[int, dict[int, None]] = {}
+        # All sums that some bin of a room has; a bin that left may have been the last with one.
+        self.any_sum: dict[int, int] = {}
+        for b, room in enumerate(self.room):
+            if room > 0:
+                self.enter(b)
+
+    def enter(self, b: int) -> None:
+        self.sums[b] = subset_sums([self.sizes[i] for i in self.held[b]])
+        self.by_room.setdefault(self.room[b], {})[b] = None
+        self.any_sum[self.room[b]] = self.any_sum.get(self.room[b], 0) | self.sums[b]
+
+    def leave(self, b: int) -> None:
+        members = self.by_room[self.room[b]]
+        del members[b]
+        if not members:
+            del self.by_room[self.room[b]], self.any_sum[self.room[b]]
+
+    def exchange(self, size: int, own: int) -> tuple[int, int, int] | None:
+        """How to carry most of an item over to some bin: tokens carried, the bin, tokens given back.
+
+        The item's bin has ``own`` tokens of room.  The other must end with less, so squared fills grow.
+        """
+        best = None
+        for room in sorted(self.by_room):
+            if room >= size:
+                if room - size < own:
+                    return size, next(iter(self.by_room[room])), 0
+                continue
+            least = size - room
+            while True:
+                sums = self.any_sum[room] >> least
+                back = least + (sums & -sums).bit_length() - 1
+                if not sums or size - back <= max(0, room - own, best[0] if best else 0):
+                    break
+                to = next((b for b in self.by_room[room] if self.sums[b] >> back & 1), None)
+                if to is None:
+                    self.any_sum[room] ^= 1 << back
+                    continue
+                best = size - back, to, back
+                break
+        return best
+
+    def chosen(self, b: int, total: int) -> list[int]:
+        """One item of a bin, or two, with that many tokens together."""
+        seen: dict[int, int] = {}
+        for i in self.held[b]:
+            if self.sizes[i] == total:
+                return [i]
+        for i in self.held[b]:
+            if total - self.sizes[i] in seen:
+                return [seen[total - self.sizes[i]], i]
+            seen[self.sizes[i]] = i
+        raise ValueError("no such items")
+
+
+    def swap(self, item: int, b: int, given: list[int], to: int) -> None:
+        """Put an item of ``b``, which is not entered itself, into ``to`` and take the given ones back."""
+        gain = self.sizes[item] - sum(self.sizes[i] for i in given)
+        if self.room[to] > 0:
+            self.leave(to)
+        self.held[b] = [x for x in self.held[b] if x != item] + given
+        self.held[to] = [x for x in self.held[to] if x not in given] + [item]
+        self.room[to] -= gain
+        self.room[b] += gain
+        if self.room[to] > 0:
+            self.enter(to)
+
+    def undo(self, item: int, b: int, given: list[int], to: int) -> None:
+        """Take back a ``swap``."""
+        gain = self.sizes[item] - sum(self.sizes[i] for i in given)
+        if self.room[to] > 0:
+            self.leave(to)
+        self.held[b] = [x for x in self.held[b] if x not in given] + [item]
+        self.held[to] = [x for x in self.held[to] if x != item] + given
+        self.room[to] += gain
+        self.room[b] -= gain
+        self.enter(to)
+
+    def carry(self, b: int) -> list[tuple[int, int, list[int], int]]:
+        """Carry as much as possible out of ``b``, largest items first, and return the exchanges made."""
+        done = []
+        going = True
+        while going and self.held[b]:
+            going = False
+            for item in sorted(self.held[b], key=lambda i: -self.sizes[i]):
+                found = self.exchange(self.sizes[item], self.room[b])
+                if found:
+                    _, to, back = found
+                    done.append((item, b, self.chosen(to, back) if back else [], to))
+                    self.swap(*done[-1])
+                    going = True
+                    break
+        return done
+
+
 def empty_bins(sizes: np.ndarray, bins: list[list[int]], capacity: int) -> list[list[int]]:
     """Empty underfull bins into others by exchanges that each increase the sum of squared fills.
 
-    From the emptiest bin up, an item moves to another underfull bin if it fits there, or
-    changes places with one or two smaller items of such a bin, choosing the exchange that
-    carries over the most tokens.  The search ends when the room left is less than a bin,
-    or when ``MOST_FAILURES`` bins in a row could not be emptied.
+    From the emptiest bin up, each item moves to another underfull bin where it fits, or changes
+    places with any one or two items of such a bin that carry over the most tokens.  If that
+    doesn't empty a bin, its exchanges are taken back, since they would fill room that
+    another bin may need.  When no bin can be emptied so, a pass keeps its exchanges, which gathers
+    the room in fewer bins and opens new ways.  The search ends when ``PASSES`` of these in a
+    row lead to no empty bin, when no exchange is left, or when the room left is less than a bin.
     """
-    held = [set(b) for b in bins]
-    room = np.array([capacity - int(sizes[b].sum()) for b in bins])
-    where = np.empty(len(sizes), np.int64)
-    for b, items in enumerate(bins):
-        where[items] = b
-    by_size = np.argsort(sizes, kind="stable")
-    starts = np.searchsorted(sizes[by_size], np.arange(capacity + 2))
-    pair = np.full(len(bins), capacity + 1)  # tokens of each bin's two smallest items
-
-    def two_smallest(b: int) -> list[int]:
-        return sorted(held[b], key=sizes.__getitem__)[:2]
-
-    for b in np.flatnonzero(room > 0).tolist():
-        if len(held[b]) > 1:
-            pair[b] = sizes[two_smallest(b)].sum()
-    # The most room of any bin that holds an item, or a smallest pair, of each size.
-    one, two = np.zeros(capacity + 2, np.int64), np.zeros(capacity + 2, np.int64)
-    np.maximum.at(one, sizes, room[where])
-    np.maximum.at(two, pair, room)
-
-    def renew(*changed: int) -> None:
-        for b in changed:
-            old = int(pair[b])
-            pair[b] = sizes[two_smallest(b)].sum() if len(held[b]) > 1 and room[b] > 0 else capacity + 1
-            for s in {old, int(pair[b])}:
-                two[s] = max(0, room[pair == s].max(initial=0))
-        for s in {int(sizes[i]) for b in changed for i in held[b]}:
-            one[s] = max(0, room[where[by_size[starts[s] : starts[s + 1]]]].max(initial=0))
-
-    def move(item: int, to: int) -> None:
-        b = int(where[item])
-        held[b].remove(item)
-        held[to].add(item)
-        where[item] = to
-
-    spare, failures = int(room.sum()), 0
-    for b in np.argsort(-room, kind="stable").tolist():
-        if spare < capacity or failures == MOST_FAILURES:
+    state = UnderfullBins(sizes.tolist(), bins, capacity)
+    spare = sum(state.room)
+    keep, kept = False, 0
+    while spare >= capacity and kept <= PASSES:
+        emptied = changed = False
+        for b in sorted((b for some in state.by_room.values() for b in some), key=lambda b: (-state.room[b], b)):
+            if not 0 < state.room[b] < capacity or spare < capacity:
+                continue
+            state.leave(b)
+            done = state.carry(b)
+            if not state.held[b]:
+                emptied = True
+                spare -= capacity
+                continue
+            if not keep:
+                for exchange in reversed(done):
+                    state.undo(*exchange)
+            changed = changed or bool(done)
+            state.enter(b)
+        if not emptied and not changed:
             break
-        kept, room[b] = int(room[b]), -1  # not a partner of itself
-        renew(b)
-        while held[b]:
-            gain, item, to, back = 0, -1, -1, []
-            for i in held[b]:
-                size = int(sizes[i])
-                if room.max() >= size:
-                    if size > gain:
-                        gain, item, back = size, i, []
-                        to = int(np.where(room >= size, room, capacity + 1).argmin())
-                    continue
-                smaller = np.arange(size)
-                for top, n in ((one, 1), (two, 2)):
-                    fits = np.flatnonzero(top[:size] >= size - smaller)
-                    if len(fits) and size - fits[0] > gain:
-                        s = int(fits[0])
-                        gain, item = size - s, i
-                        if n == 1:
-                            same = by_size[starts[s] : starts[s + 1]]
-                            back = [int(same[room[where[same]].argmax()])]
-                            to = int(where[back[0]])
-                        else:
-                            to = int(np.where(pair == s, room, -2).argmax())
-                            back = two_smallest(to)
-            if not gain:
-                break
-            move(item, to)
-            for i in back:
-                move(i, b)
-            room[to] -= gain
-            kept += gain
-            renew(to, b)
-        if held[b]:
-            failures += 1
-            room[b] = kept
-            renew(b)
-        else:
-            failures = 0
-            spare -= capacity
-    return [sorted(x) for x in held if x]
+        kept = 0 if emptied else kept + (not keep)
+        keep = not emptied and not keep
+    return [sorted(x) for x in state.held if x]
 
 
 def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end: int = END_OF_TEXT, vocabulary: str | None = None) -> DataFrame:
@@ -147,7 +207,7 @@ def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capac
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(content)
         for batch in batches:
-            for at, texts in text_steps(batch.column(1).to_pylist()):
+            for at, texts in text_steps(batch.column(1)):
                 owner, piece, start, length, crc = [], [], [], [], []
                 for i, ids in enumerate(bpe.encode(texts)):
                     ids = np.append(ids, end).astype("<u4")

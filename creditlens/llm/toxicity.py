@@ -31,6 +31,8 @@ RATE = 0.15
 FIRST_STEP = 0.01
 # Parts of the training rows, each scored by a network that has not seen it.
 FOLDS = 4
+# Bytes of text scored together, which bounds the memory of one step.
+STEP_BYTES = 500_000
 # Scores that can become a threshold.
 THRESHOLDS = [round(0.05 * k, 2) for k in range(1, 20)]
 # Rows of a language needed to set a threshold of its own.
@@ -201,10 +203,10 @@ def unseen_margins(docs: DataFrame, nets: list[TextCnn], fold_of: dict) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = np.array([fold_of.get(i, 0) for i in batch.column(0).to_pylist()], np.int32)
-            texts, margins = batch.column(2).to_pylist(), np.zeros(len(own))
+            margins = np.zeros(len(own))
             for k in np.unique(own).tolist():
                 members = np.flatnonzero(own == k)
-                margins[members] = np.concatenate([nets[k].margins(part) for _, part in text_steps([texts[i] for i in members], 1_000_000)])
+                margins[members] = np.concatenate([nets[k].margins(part) for _, part in text_steps(batch.column(2).take(pa.array(members)), STEP_BYTES)])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(own), pa.array(margins)], names=schema.names)
 
     return rows.mapInArrow(run, schema)
@@ -268,18 +270,18 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_cla
 
 
 def add_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """Add to every row the score of its whole ``text``, which alone decides it; null counts as empty."""
+    """Replace every row's ``text`` by the score of the whole text, which alone decides it; null counts as empty."""
     docs = docs.drop(name)
     cnn = model.cnn
-    schema = docs.select("*", F.lit(0.0).alias(name)).schema
+    schema = docs.select("*", F.lit(0.0).alias(name)).drop("text").schema
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(place).to_pylist()
-            scores = [cnn.scores(run) for _, run in text_steps(texts, 1_000_000)]
+            scores = [cnn.scores(run) for _, run in text_steps(batch.column(place), STEP_BYTES)]
             column = pa.array(np.concatenate(scores) if scores else np.empty(0))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=schema.names)
+            others = [c for i, c in enumerate(batch.columns) if i != place]
+            yield pa.RecordBatch.from_arrays([*others, column], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 

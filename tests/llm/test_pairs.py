@@ -6,7 +6,6 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-import corpus_pipeline
 import corpus_pipeline
 from creditlens.llm import embeddings, ngram_join, topk, warc
 from creditlens.llm.storage import connected_components
@@ -150,3 +149,26 @@ def test_pipeline_on_the_small_tables(spark, small_dir, odd_dir):
         rows = corpus_pipeline.run(spark, folder).toPandas()
         assert 0.5 * len(ids) < rows.doc_id.nunique() <= len(ids) and set(rows.doc_id) <= ids
         assert rows.groupby("sequence_id").length.sum().max() <= 1024
+
+
+def test_pipeline_removes_what_it_should(spark, data_dir, tmp_path):
+    """A toxic text, a near copy and a secret, all made up, must not reach the packed output."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    words = [f"{a}{b}" for a in ("river", "stone", "cloud", "light", "maple") for b in ("bank", "wall", "song", "field", "path", "gate")]
+    known = docs.join(labels, "doc_id").where("quality = 1 and lang = 'en' and length(text) between 1000 and 3000")
+    clean, toxic = (known.where(f"toxic = {y}").orderBy("doc_id").first().text for y in (0, 1))
+    secret = "AKIA" + "Q7ZK4M2X9P1LR8TV"
+    planted = [(-1, clean), (-2, clean + " end"), (-3, toxic), (-4, f"settings of the {' '.join(words[5:25])} aws_access_key_id = {secret} {' '.join(words[2:20])}")]
+    columns = docs.columns
+    rows = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in planted], "doc_id long, text string, lang string, source string, n_chars long")
+    rows = rows.select(*[rows[c].cast(docs.schema[c].dataType) for c in columns])
+    kept = rows.unionByName(docs)
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("toxicity", "near copies", "secrets"):
+        kept = stages[name](spark, kept, data_dir)
+        assert kept.columns == columns
+    left = {r.doc_id: r.text for r in kept.where("doc_id < 0").collect()}
+    assert set(left) == {-2, -4} and secret not in left[-4] and left[-2] == clean + " end"
+    packed = stages["packing"](spark, kept, data_dir)
+    assert {r.doc_id for r in packed.where("doc_id < 0").collect()} == {-2, -4}
