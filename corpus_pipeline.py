@@ -17,8 +17,10 @@ from creditlens.llm.storage import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose toxicity reaches the threshold of their language."""
     model = toxicity.train_on_folder(spark, data_dir)
-    scored = toxicity.add_score(docs, model, "__score")
-    return scored.where(~model.rejected(F.col("__score"), F.col("lang"))).select(docs.columns)
+    rows = stored(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+    scored = toxicity.add_score(rows.select("__row", "lang", "text"), model)
+    toxic = stored(spark, scored.where(model.rejected(F.col("score"), F.col("lang"))).select("__row"), "toxic_documents")
+    return rows.join(toxic, "__row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
