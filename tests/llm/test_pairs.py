@@ -151,7 +151,7 @@ def test_pipeline_on_the_small_tables(spark, small_dir, odd_dir):
         assert rows.groupby("sequence_id").length.sum().max() <= 1024
 
 
-def test_pipeline_removes_what_it_should(spark, data_dir, tmp_path):
+def test_pipeline_removes_what_it_should(spark, data_dir):
     """A toxic text, a near copy and a secret, all made up, must not reach the packed output."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -160,13 +160,15 @@ def test_pipeline_removes_what_it_should(spark, data_dir, tmp_path):
     clean, toxic = (known.where(f"toxic = {y}").orderBy("doc_id").first().text for y in (0, 1))
     secret = "AKIA" + "Q7ZK4M2X9P1LR8TV"
     planted = [(-1, clean), (-2, clean + " end"), (-3, toxic), (-4, f"settings of the {' '.join(words[5:25])} aws_access_key_id = {secret} {' '.join(words[2:20])}")]
+    # Fewer labelled rows would leave the classifier unsure.
+    many_labels = data_dir.replace("sf0.01", "sf0.1")
     columns = docs.columns
     rows = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in planted], "doc_id long, text string, lang string, source string, n_chars long")
     rows = rows.select(*[rows[c].cast(docs.schema[c].dataType) for c in columns])
     kept = rows.unionByName(docs)
     stages = dict(corpus_pipeline.STAGES)
     for name in ("toxicity", "near copies", "secrets"):
-        kept = stages[name](spark, kept, data_dir)
+        kept = stages[name](spark, kept, many_labels)
         assert kept.columns == columns
     left = {r.doc_id: r.text for r in kept.where("doc_id < 0").collect()}
     assert set(left) == {-2, -4} and secret not in left[-4] and left[-2] == clean + " end"
