@@ -37,7 +37,6 @@ def applicant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.filter(F.col("split") == "train")
     state = PreprocessState.fit(train, FEATURES, [])
     model = T.fit_pipeline(state.transform(train, keep=[LABEL]), FEATURES, LABEL, "random_forest")
-    bundle = ScoringBundle(state, FEATURES, model)
-    bundle.save(spark, f"{out}/bundle")
-    scored = bundle.score(rows, keep=["business_id", "split", LABEL])
+    ScoringBundle(state, FEATURES, model).save(spark, f"{out}/bundle")
+    scored = ScoringBundle.load(spark, f"{out}/bundle").score(rows, keep=["business_id", "split", LABEL])
     return write_parquet(scored.select("business_id", "split", LABEL, "prediction", "probability"), f"{out}/scores")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from creditlens.plans import applicants, explain, models, pipeline, preprocessing, profiles, sales, scores, survey, uploads
+from creditlens.plans import applicants, explain, history, models, pipeline, preprocessing, profiles, sales, scores, survey, uploads
 
 JOBS = {
     # survey responses
@@ -51,6 +51,7 @@ JOBS = {
     "payment_mix_by_district": sales.payment_mix_by_district,
     "applicant_features": sales.applicant_features,
     "applicant_scores": applicants.applicant_scores,
+    "features_as_of_score": history.features_as_of_score,
     # score log
     "confusion_matrix": scores.confusion_matrix,
     "binary_metrics": scores.binary_metrics,
