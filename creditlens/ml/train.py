@@ -25,6 +25,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.ml.kernel import fit_radial_machine
+
 FEATURES_COL = "features"
 ROWS_PER_PARTITION = 200_000
 FAMILIES = (
@@ -35,6 +37,7 @@ FAMILIES = (
     "naive_bayes",
     "mlp",
     "svm",
+    "kernel_svm",
 )
 
 
@@ -93,6 +96,9 @@ def fit_pipeline(train: DataFrame, features: Sequence[str], label: str, family:
     data = train.select(*features, F.col(label).cast("double").alias(label))
     data = steady_rows(data).persist()
     try:
+        if family == "kernel_svm":
+            ready = assembler(features)
+            return PipelineModel([ready, fit_radial_machine(ready.transform(data), label, FEATURES_COL, **params)])
         n = data.count() if family in ("logistic_regression", "svm") else None
         est = estimator(family, label, len(features), n, **params)
         return Pipeline(stages=[assembler(features), est]).fit(data)

@@ -1,4 +1,4 @@
-"""What was known about a business when it was scored."""
+"""Businesses compared with their own records: what was known when they were scored, and what they declared."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlens import schema as S
 from creditlens.operators.asof import totals_as_of
+from creditlens.plans.survey import current_survey
 from creditlens.sources.tables import read_distinct
 
 
@@ -36,3 +37,20 @@ def features_as_of_score(spark: SparkSession, data_dir: str, span: str = "day")
         "current.response_id", "current.submitted_at", *[f"current.{c}" for c in S.ANSWERS],
         F.coalesce("n_sales", F.lit(0)).cast("long").alias("n_sales"), F.coalesce("amount_sum", F.lit(0.0)).alias("amount_sum"), "last_sold_at",
     )
+
+
+def verify_declared_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each surveyed business's declared monthly revenue beside the sales of the month it answered in.
+
+    Sales count by when they were made, however late they were recorded.  They are summed per
+    business and month first, so a large seller's rows never meet in one task.
+    """
+    month = lambda c: F.trunc(F.col(c).cast("date"), "month").alias("month")
+    declared = current_survey(spark, data_dir).select("business_id", "response_id", month("submitted_at"), F.col("monthly_revenue").alias("declared_revenue"))
+    sales = read_distinct(spark, data_dir, "sales_records").groupBy("business_id", month("sold_at")).agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
+    rows = declared.join(sales, ["business_id", "month"], "left")
+    recorded = F.coalesce("total", F.lit(0.0))
+    return rows.select(
+        "business_id", "response_id", "month", "declared_revenue", F.coalesce("n", F.lit(0)).cast("long").alias("n_sales"),
+        recorded.alias("recorded_revenue"), F.when(F.col("declared_revenue") > 0, recorded / F.col("declared_revenue")).alias("recorded_share"),
+    )

@@ -85,7 +85,7 @@ def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_and_score_test(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     bundle, _ = trained_bundle(spark, data_dir, family)
     scored = bundle.score(test_rows(spark, data_dir), keep=["response_id"])
-    if family == "svm":
+    if family in ("svm", "kernel_svm"):
         return scored.select("response_id", "prediction", "raw_score")
     return scored.select("response_id", "prediction", "probability")
 
@@ -115,6 +115,11 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score_test(spark, data_dir, "svm")
 
 
+def train_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SVM with a radial kernel, hinge loss and C = 1; test-split margins and predictions."""
+    return _train_and_score_test(spark, data_dir, "kernel_svm")
+
+
 def _all_rows_model(spark: SparkSession, data_dir: str, family: str) -> ScoringBundle:
     bundle, _ = _saved_bundle(spark, data_dir, family, lambda rows: rows, name=f"{family}_all_rows")
     return bundle

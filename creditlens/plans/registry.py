@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from creditlens.plans import applicants, explain, history, models, pipeline, preprocessing, profiles, sales, scores, survey, uploads
+from creditlens.plans import applicants, backtest, explain, history, models, pipeline, preprocessing, profiles, sales, scores, survey, uploads
 
 JOBS = {
     # survey responses
@@ -52,6 +52,7 @@ JOBS = {
     "applicant_features": sales.applicant_features,
     "applicant_scores": applicants.applicant_scores,
     "features_as_of_score": history.features_as_of_score,
+    "verify_declared_revenue": history.verify_declared_revenue,
     # score log
     "confusion_matrix": scores.confusion_matrix,
     "binary_metrics": scores.binary_metrics,
@@ -66,6 +67,7 @@ JOBS = {
     "score_histogram": scores.score_histogram,
     "calibration_by_decile": scores.calibration_by_decile,
     "score_stability_index": scores.score_stability_index,
+    "fair_lending_report": scores.fair_lending_report,
     # preprocessing and feature selection
     "preprocess_survey": preprocessing.preprocess_survey,
     "fitted_preprocessing_state": preprocessing.fitted_preprocessing_state,
@@ -89,6 +91,7 @@ JOBS = {
     "train_naive_bayes": models.train_naive_bayes,
     "train_mlp": models.train_mlp,
     "train_svm": models.train_svm,
+    "train_kernel_svm": models.train_kernel_svm,
     "grid_search_cv": models.grid_search_cv,
     "score_new_responses": models.score_new_responses,
     "evaluate_held_out": models.evaluate_held_out,
@@ -101,7 +104,9 @@ JOBS = {
     "tree_shapley_values": explain.tree_shapley_values,
     "shapley_importance": explain.shapley_importance,
     "background_shapley": explain.background_shapley,
+    "background_shapley_forest": explain.background_shapley_forest,
     "local_surrogate_explain": explain.local_surrogate_explain,
     # the whole run
+    "backtest_by_month": backtest.backtest_by_month,
     "train_model_run": pipeline.train_model_run,
 }

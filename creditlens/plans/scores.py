@@ -6,11 +6,14 @@ outcome (``actual``) is known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlens import schema as S
+from creditlens.functions.text import strip_ws
 from creditlens.operators import metrics as M
 from creditlens.operators.stats import equal_width_bin
+from creditlens.plans.survey import current_survey
 from creditlens.sources.tables import read_distinct
 
 VERSION = ["model_name", "model_version"]
@@ -177,3 +180,33 @@ def score_stability_index(spark: SparkSession, data_dir: str, n_bins: int = 10,
         F.sum((F.col("p_live") - F.col("p_test")) * F.log(F.col("p_live") / F.col("p_test"))).alias("psi"),
     )
 
+
+
+def fair_lending_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval and hit rates of every model version by each categorical answer of the businesses.
+
+    ``impact_ratio`` compares a group's approval rate with the best group's of the same answer,
+    ``hit_rate`` is the share of good borrowers approved.  Live scores are counted per business
+    first; then one pass gives all seven answers.  Answers that are no allowed code, and
+    businesses without a survey, form the group ``unknown``.
+    """
+    live = read_distinct(spark, data_dir, "score_log", F.col("dataset") == "live")
+    good, yes = F.col("actual") == 1, F.col("predicted") == 1
+    counts = live.groupBy(*VERSION, "business_id").agg(
+        F.count("*").alias("n"), F.count_if(yes).alias("approved"), F.count_if(good).alias("good"), F.count_if(good & yes).alias("hits"),
+    )
+
+    def group(answer: str) -> Column:
+        value = F.lower(strip_ws(answer))
+        return F.when(value.isin(*S.ALLOWED_CODES[answer]), value).otherwise("unknown")
+
+    answers = F.array(*[F.struct(F.lit(a).alias("attribute"), group(a).alias("group_value")) for a in S.CATEGORICAL_ANSWERS])
+    rows = counts.join(current_survey(spark, data_dir), "business_id", "left").select(*VERSION, "n", "approved", "good", "hits", F.inline(answers))
+    rows = rows.groupBy(*VERSION, "attribute", "group_value").agg(*[F.sum(c).alias(c) for c in ("n", "approved", "good", "hits")])
+    rows = rows.withColumn("approval_rate", F.col("approved") / F.col("n"))
+    best = F.max(F.when(F.col("group_value") != "unknown", F.col("approval_rate"))).over(Window.partitionBy(*VERSION, "attribute"))
+    return rows.withColumn("_best", best).select(
+        *VERSION, "attribute", "group_value", F.col("n").alias("n_scored"), "approval_rate",
+        F.when(F.col("_best") > 0, F.col("approval_rate") / F.col("_best")).alias("impact_ratio"),
+        F.col("good").alias("n_good"), F.when(F.col("good") > 0, F.col("hits") / F.col("good")).alias("hit_rate"),
+    )

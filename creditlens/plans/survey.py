@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from creditlens import schema as S
 from creditlens.functions.labels import above, at_least
-from creditlens.functions.text import strip_ws
+from creditlens.functions.text import number_from_text, strip_ws
 from creditlens.operators import quality, stats
 from creditlens.operators.current import current_per_key, merge_current
 from creditlens.operators.ranks import row_numbers
 from creditlens.operators.sampling import seeded_sample, smallest_distinct, stratified_folds as _folds, stratified_split
 from creditlens.session import run_dir
+from creditlens.sources.csv_files import read_survey_csv
 from creditlens.sources.sinks import read_headed_csv, write_headed_csv, write_parquet
 from creditlens.sources.tables import read_distinct, read_table
 
@@ -271,6 +272,22 @@ def export_cleaned_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.value_shares(copy, S.LABEL_COLUMN).select(S.LABEL_COLUMN, "n", "share")
 
 
+def load_survey_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A survey delivered as headed CSV files, as a typed, cleaned and labelled table.
+
+    Text is stripped of Unicode white space and missing tokens become null; case and line
+    breaks stay.  Logs the number of rows and of each label.
+    """
+    whole = ["response_id", *S.NUMERIC_ANSWERS]
+    rows = read_survey_csv(spark, path)
+    number = lambda c: F.coalesce(F.expr(f"try_cast(`{c}` AS bigint)"), number_from_text(c).cast("bigint")).alias(c)
+    typed = with_label(rows.select(*[number(c) for c in whole], *S.CATEGORICAL_ANSWERS, "notes"))
+    typed = write_parquet(typed, f"{run_dir(spark, 'load_survey_csv')}/survey")
+    labels = {r[S.LABEL_COLUMN]: r["count"] for r in typed.groupBy(S.LABEL_COLUMN).count().collect()}
+    log.info("load_survey_csv: %d rows, by label %s", sum(labels.values()), labels)
+    return typed
+
+
 CURRENT_COLUMNS = ["response_id", "submitted_at", *S.ANSWERS]
 
 

@@ -194,3 +194,21 @@ def test_read_survey_csv_types_and_tokens(spark, tmp_path):
     assert df.columns == ["age", "daily_sales", "business_type"]
     assert (rows[0]["age"], rows[0]["daily_sales"], rows[0]["business_type"]) == (40.0, 5000.0, "retail")
     assert (rows[1]["age"], rows[1]["daily_sales"], rows[1]["business_type"]) == (None, None, None)
+
+
+def test_csv_files_with_different_column_orders(spark, tmp_path):
+    """Made-up files: each has its own column order, one lacks a column."""
+    from creditlens.plans.survey import load_survey_csv
+    from creditlens.schema import CATEGORICAL_ANSWERS, NUMERIC_ANSWERS
+
+    columns = ["response_id", *NUMERIC_ANSWERS, *CATEGORICAL_ANSWERS, "notes"]
+    orders = [columns, columns[::-1], [c for c in columns[5:] + columns[:5]]]
+    for i, order in enumerate(orders):
+        value = dict.fromkeys(columns, "N/A") | {
+            "response_id": str(9007199254740993 + i), "daily_sales": ["5000", '"5,000"', " 4999 "][i], "business_type": ['" Retail\u00a0"', "", "nan"][i], "notes": '"two\r\nlines, ""quoted"""',
+        }
+        lines = [("\ufeff" if i == 1 else "") + ",".join(order), ",".join(value[c] for c in order)]
+        (tmp_path / f"{i}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
+    got = sorted(load_survey_csv(spark, str(tmp_path)).collect())
+    assert [(r.response_id - 9007199254740993, r.daily_sales, r.business_type, r.qualified_status) for r in got] == [(0, 5000, "Retail", 1), (1, 5000, None, 1), (2, 4999, None, 0)]
+    assert all(r.notes == 'two\r\nlines, "quoted"' and r.age is None for r in got)
