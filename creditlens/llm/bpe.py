@@ -28,7 +28,7 @@ VOCABULARY = "byte_bpe_50k.json"
 LONG_WORD = 64
 NO_MERGE = np.int32(2**31 - 1)
 # Pieces remembered in one Python worker (about 200 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 # Bytes of text encoded together, which bounds the memory of one step.
 STEP_BYTES = 2_000_000
 
