@@ -14,8 +14,20 @@ from creditlens.llm import ngram_join, packing, secrets, toxicity
 from creditlens.llm.storage import stored
 
 
+# Whole texts go to Python in batches of at most so many rows, which bounds the memory of a task.
+BATCH_ROWS = 1_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's rows per Arrow batch to ``BATCH_ROWS``; every stage begins with it."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose toxicity reaches the threshold of their language."""
+    bound_batches(spark)
     model = toxicity.train_on_folder(spark, data_dir)
     rows = stored(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
     scored = toxicity.add_score(rows.select("__row", "lang", "text"), model)
@@ -28,6 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Rows are told apart by a number of their own, since ids may repeat or be null.
     """
+    bound_batches(spark)
     rows = stored(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
     groups = ngram_join.jaccard_components(spark, rows.select(F.col("__row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "__row")
     groups = stored(spark, groups.join(rows.select("__row", "doc_id"), "__row"), "near_copy_groups")
@@ -38,12 +51,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays, with its new length."""
+    bound_batches(spark)
     redacted = secrets.redact(docs, secrets.train_by_rules(docs))
     return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the texts into tokens and pack them into sequences of bounded length."""
+    bound_batches(spark)
     return packing.pack_documents(spark, docs)
 
 
