@@ -30,7 +30,7 @@ NO_MERGE = np.int32(2**31 - 1)
 # Pieces remembered in one Python worker (about 200 bytes each).
 REMEMBERED = 500_000
 # Bytes of text encoded together, which bounds the memory of one step.
-STEP_BYTES = 2_000_000
+STEP_BYTES = 8_000_000
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUT = re.compile(r" (?=\S)")
