@@ -4,7 +4,7 @@ The package turns raw survey answers, uploaded CSV files, business registry prof
 sales records and a log of earlier model scores into validated tables, model-ready
 features, trained classifiers, batch scores, evaluation reports and per-feature
 explanations.  Every step is a Spark DataFrame job: nothing passes whole through the
-driver except small fitted statistics, vocabularies and models.
+driver except small fitted statistics and models.
 
 Layout:
     sources/    reading tables and raw uploads, writing sinks

@@ -70,8 +70,8 @@ class ScoringBundle:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, order: dict | None = None) -> ScoringBundle:
-        state = PreprocessState.load(spark, f"{path}/state", order)
+    def load(cls, spark: SparkSession, path: str) -> ScoringBundle:
+        state = PreprocessState.load(spark, f"{path}/state")
         manifest = [r["feature"] for r in spark.read.parquet(f"{path}/manifest").orderBy("position").collect()]
         return cls(state, manifest, PipelineModel.load(f"{path}/model"))
 

@@ -1,10 +1,10 @@
 """Fitted preprocessing: mean imputation, population-sd scaling and alphabetical codes.
 
-Fitting is two small aggregations: one pass for every numeric mean and variance, and a
-distinct over the unpivoted categorical values.  The fitted state (ten means and sds and
-short code lists) is small; it reaches the driver, is saved as a readable table, and is
-applied as literal expressions, so scoring replays it inside whole-stage code generation
-and never refits.
+Fitting takes one pass for every numeric mean and variance, and a distinct over the
+unpivoted categorical values.  Means and sds are applied as literals inside whole-stage
+code generation.  Code lists can be as long as the table (free-text answers), so they are
+a stored table from the start: numbered by a distributed sort, and applied by a join per column.
+Scoring replays the saved state and never refits.
 
 Spark's ``StandardScaler`` divides by the sample sd and ``StringIndexer`` orders by
 frequency by default; this module uses the population sd and ascending binary (code
@@ -14,19 +14,23 @@ point) order, and scales the *imputed* column, as the survey models expect.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.text import strip_ws
+from creditlens.operators.ranks import row_numbers
+from creditlens.session import run_dir
+from creditlens.sources.sinks import write_parquet
 
 STATE_SCHEMA = "column_name string, kind string, value string, code int, mean double, sd double"
 
-# Largest code list held as a literal map; larger vocabularies are refused rather than
-# silently broadcast.
-MAX_VOCABULARY = 100_000
+# Code lists up to this length are broadcast to the rows; rows and longer lists are shuffled.
+BROADCAST_CODES = 100_000
 
 
 def _numeric_stats(df: DataFrame, numeric: Sequence[str]) -> dict[str, tuple]:
@@ -39,35 +43,38 @@ def _numeric_stats(df: DataFrame, numeric: Sequence[str]) -> dict[str, tuple]:
     return {c: (row[f"m_{c}"], row[f"v_{c}"], row[f"k_{c}"], row["_n"]) for c in numeric}
 
 
-def vocabularies(
-    df: DataFrame, categorical: Sequence[str], *, strip: bool, missing: str | None
-) -> dict[str, list[str]]:
-    """Sorted distinct values per column (binary order); nulls become ``missing`` or are dropped."""
-    if not categorical:
-        return {}
+def code_table(df: DataFrame, categorical: Sequence[str], *, strip: bool, missing: str | None) -> DataFrame:
+    """Distinct values per column, numbered from 0 in binary order, written once.
+
+    Columns are ``column_name``, ``value`` and ``code``.  Nulls become ``missing`` or are left out.
+    """
     cols = []
     for c in categorical:
         v = strip_ws(c) if strip else F.col(c)
         cols.append((F.coalesce(v, F.lit(missing)) if missing is not None else v).alias(c))
     long = df.select(*cols).unpivot([], list(categorical), "column_name", "value").filter(F.col("value").isNotNull())
-    distinct = long.distinct()
-    rows = distinct.limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} distinct categorical values; encode with a join instead")
-    vocab: dict[str, list[str]] = {c: [] for c in categorical}
-    for r in rows:
-        vocab[r["column_name"]].append(r["value"])
-    # Python orders str by code point, which is the UTF-8 byte order Spark uses.
-    return {c: sorted(v) for c, v in vocab.items()}
+    numbered = row_numbers(long.distinct(), ["value"], ["column_name"], name="code")
+    codes = numbered.select("column_name", "value", F.col("code").cast("int").alias("code"))
+    return write_parquet(codes, f"{run_dir(df.sparkSession, 'code_table')}/codes")
+
+
+def code_counts(codes: DataFrame, categorical: Sequence[str]) -> dict[str, int]:
+    """How many codes each of the columns has."""
+    found = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
+    return {c: found.get(c, 0) for c in categorical}
 
 
 @dataclass
 class PreprocessState:
-    """Fitted means, sds and code lists of one preprocessing fit."""
+    """Fitted means, sds and code lists of one preprocessing fit.
+
+    ``codes`` is the stored table of all code lists (``code_table``), ``sizes`` their lengths.
+    """
 
     means: dict[str, float | None] = field(default_factory=dict)
     sds: dict[str, float | None] = field(default_factory=dict)
-    codes: dict[str, list[str]] = field(default_factory=dict)
+    codes: DataFrame | None = None
+    sizes: dict[str, int] = field(default_factory=dict)
     strip: bool = True
     missing: str | None = "missing"
 
@@ -77,7 +84,7 @@ class PreprocessState:
 
     @property
     def categorical(self) -> list[str]:
-        return list(self.codes)
+        return list(self.sizes)
 
     # ------------------------------------------------------------------ fitting
     @classmethod
@@ -109,8 +116,10 @@ class PreprocessState:
                 sds[c] = math.sqrt(var * k / n) if n else None
             else:
                 sds[c] = math.sqrt(var)
-        codes = vocabularies(vocabulary_source if vocabulary_source is not None else df, categorical, strip=strip, missing=missing)
-        return cls(means, sds, codes, strip, missing)
+        if not categorical:
+            return cls(means, sds, strip=strip, missing=missing)
+        codes = code_table(vocabulary_source if vocabulary_source is not None else df, categorical, strip=strip, missing=missing)
+        return cls(means, sds, codes, code_counts(codes, categorical), strip, missing)
 
     # ------------------------------------------------------------------ expressions
     def imputed(self, c: str) -> Column:
@@ -132,37 +141,34 @@ class PreprocessState:
         v = strip_ws(c) if self.strip else F.col(c)
         return F.coalesce(v, F.lit(self.missing)) if self.missing is not None else v
 
-    def encoded(self, c: str, on_unseen: str = "error") -> Column:
-        """The code of the value; an unseen non-null value raises (``error``) or gets k (``keep``)."""
-        values = self.codes[c]
-        mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))]) if values else None
-        text = self.category_text(c)
-        code = mapping[text] if mapping is not None else F.lit(None).cast("int")
-        if on_unseen == "keep":
-            unseen = F.lit(len(values))
-        elif on_unseen == "error":
-            unseen = F.raise_error(F.concat(F.lit(f"unseen value in {c}: "), text)).cast("int")
-        else:
-            raise ValueError("on_unseen must be 'error' or 'keep'")
-        return F.when(text.isNull(), F.lit(None).cast("int")).when(code.isNull(), unseen).otherwise(code).cast("int")
-
-    def unseen_count(self, df: DataFrame) -> int:
-        """Rows holding a non-null categorical value outside the code lists."""
-        cond = None
-        for c in self.categorical:
-            text = self.category_text(c)
-            test = text.isNotNull() & ~text.isin(*self.codes[c]) if self.codes[c] else text.isNotNull()
-            cond = test if cond is None else cond | test
-        return 0 if cond is None else df.filter(cond).limit(1).count()
+    # ------------------------------------------------------------------ codes
+    def _code_list(self, c: str, value: str, code: str) -> DataFrame:
+        """The codes of one column under the given names, marked for broadcast if they are few."""
+        codes = self.codes.filter(F.col("column_name") == c).select(F.col("value").alias(value), F.col("code").alias(code))
+        return F.broadcast(codes) if self.sizes[c] <= BROADCAST_CODES else codes
 
     def transform(self, df: DataFrame, keep: Sequence[str] = (), on_unseen: str = "keep", impute: bool = True) -> DataFrame:
-        """Model-ready rows: ``keep`` columns, scaled numerics and codes, in fitted order."""
-        if on_unseen == "error" and self.unseen_count(df) > 0:
-            raise ValueError("input holds categorical values that were not seen when fitting")
-        return df.select(
+        """Model-ready rows: ``keep`` columns, scaled numerics and codes, in fitted order.
+
+        A non-null value that fitting never saw raises (``error``) or gets the code after
+        the last (``keep``).  A null without a placeholder stays null.
+        """
+        if on_unseen not in ("keep", "error"):
+            raise ValueError("on_unseen must be 'error' or 'keep'")
+        rows = df.select(
             *keep,
             *[self.scaled(c, impute).alias(c) for c in self.numeric],
-            *[self.encoded(c, on_unseen).alias(c) for c in self.categorical],
+            *[self.category_text(c).alias(f"_text_{c}") for c in self.categorical],
+        )
+        for c in self.categorical:
+            rows = rows.join(self._code_list(c, f"_text_{c}", f"_code_{c}"), f"_text_{c}", "left")
+        unseen = {c: F.col(f"_text_{c}").isNotNull() & F.col(f"_code_{c}").isNull() for c in self.categorical}
+        if on_unseen == "error" and unseen and not rows.filter(reduce(or_, unseen.values())).isEmpty():
+            raise ValueError("input holds categorical values that were not seen when fitting")
+        return rows.select(
+            *keep,
+            *self.numeric,
+            *[F.when(unseen[c], F.lit(self.sizes[c])).otherwise(F.col(f"_code_{c}")).alias(c) for c in self.categorical],
         )
 
     def inverse(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -173,39 +179,38 @@ class PreprocessState:
             outs.append(
                 (F.lit(None).cast("double") if mean is None else F.col(c) * F.lit(float(sd or 0.0)) + F.lit(float(mean))).alias(c)
             )
+        rows = df.select(*keep, *outs, *[F.col(c).alias(f"_code_{c}") for c in self.categorical])
         for c in self.categorical:
-            arr = F.array(*[F.lit(v) for v in self.codes[c]]).cast("array<string>")
-            outs.append(F.try_element_at(arr, F.col(c) + 1).alias(c))
-        return df.select(*keep, *outs)
+            rows = rows.join(self._code_list(c, c, f"_code_{c}"), f"_code_{c}", "left")
+        return rows.select(*keep, *self.numeric, *self.categorical)
 
     # ------------------------------------------------------------------ persistence
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(c, "numeric", None, None, self.means[c], self.sds[c]) for c in self.numeric]
-        rows += [(c, "categorical", v, i, None, None) for c in self.categorical for i, v in enumerate(self.codes[c])]
-        return spark.createDataFrame(rows, STATE_SCHEMA)
-
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
-        settings = spark.createDataFrame([(self.strip, self.missing)], "strip boolean, missing string")
+        """Write the state as one readable table, and its settings beside it."""
+        rows = [(c, "numeric", None, None, self.means[c], self.sds[c]) for c in self.numeric]
+        table = spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1)
+        if self.codes is not None:
+            codes = self.codes.filter(F.col("column_name").isin(*self.categorical)).withColumn("kind", F.lit("categorical"))
+            table = table.unionByName(codes, allowMissingColumns=True)
+        table.write.mode("errorifexists").parquet(path)
+        settings = spark.createDataFrame(
+            [(self.strip, self.missing, self.numeric, self.categorical)],
+            "strip boolean, missing string, numeric array<string>, categorical array<string>",
+        )
         settings.coalesce(1).write.mode("errorifexists").parquet(f"{path}_settings")
 
     @classmethod
-    def from_frame(cls, df: DataFrame, strip: bool = True, missing: str | None = "missing") -> PreprocessState:
-        rows = df.collect()
-        means, sds, codes = {}, {}, {}
-        for r in sorted(rows, key=lambda r: (r["kind"], r["column_name"], r["code"] if r["code"] is not None else -1)):
-            if r["kind"] == "numeric":
-                means[r["column_name"]], sds[r["column_name"]] = r["mean"], r["sd"]
-            else:
-                codes.setdefault(r["column_name"], []).append(r["value"])
-        return cls(means, sds, codes, strip, missing)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, order: Mapping[str, Sequence[str]] | None = None) -> PreprocessState:
+    def load(cls, spark: SparkSession, path: str) -> PreprocessState:
+        """The saved state, its columns in the order of the fit."""
         settings = spark.read.parquet(f"{path}_settings").first()
-        state = cls.from_frame(spark.read.parquet(path), settings["strip"], settings["missing"])
-        if order:
-            state.means = {c: state.means[c] for c in order.get("numeric", state.numeric) if c in state.means}
-            state.sds = {c: state.sds[c] for c in state.means}
-            state.codes = {c: state.codes[c] for c in order.get("categorical", state.categorical) if c in state.codes}
-        return state
+        table = spark.read.parquet(path)
+        stats = {r["column_name"]: r for r in table.filter(F.col("kind") == "numeric").collect()}
+        codes = table.filter(F.col("kind") == "categorical").select("column_name", "value", "code")
+        return cls(
+            {c: stats[c]["mean"] for c in settings["numeric"]},
+            {c: stats[c]["sd"] for c in settings["numeric"]},
+            codes,
+            code_counts(codes, settings["categorical"]),
+            settings["strip"],
+            settings["missing"],
+        )

@@ -68,7 +68,7 @@ def _saved_bundle(spark: SparkSession, data_dir: str, family: str, rows_filter,
         model = T.fit_pipeline(rows_filter(rows), MANIFEST, LABEL, family)
         ScoringBundle(state, MANIFEST, model).save(spark, path)
         log.info("saved %s bundle to %s", family, path)
-    return ScoringBundle.load(spark, path, PP.ORDER), path
+    return ScoringBundle.load(spark, path), path
 
 
 def trained_bundle(spark: SparkSession, data_dir: str, family: str = "random_forest") -> tuple[ScoringBundle, str]:
@@ -242,7 +242,7 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle, path = trained_bundle(spark, data_dir, "random_forest")
     copy = f"{run_dir(spark, 'persist_model')}/bundle"
     bundle.save(spark, copy)
-    reloaded = ScoringBundle.load(spark, copy, PP.ORDER)
+    reloaded = ScoringBundle.load(spark, copy)
     rows = test_rows(spark, data_dir)
     a = bundle.score(rows, keep=["response_id"]).select("response_id", F.col("probability").alias("p_saved"))
     b = reloaded.score(rows, keep=["response_id"]).select("response_id", "prediction", F.col("probability").alias("probability"))

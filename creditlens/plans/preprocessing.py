@@ -15,7 +15,6 @@ from creditlens.plans import survey as SV
 from creditlens.plans import uploads as UP
 from creditlens.session import committed_attempt, input_key, new_attempt, run_dir, work_dir
 
-ORDER = {"numeric": S.NUMERIC_ANSWERS, "categorical": S.CATEGORICAL_ANSWERS}
 FEATURES = list(S.ANSWERS)
 
 
@@ -36,7 +35,7 @@ def saved_survey_state(spark: SparkSession, data_dir: str) -> PreprocessState:
     if path is None:
         path = new_attempt(base)
         fit_survey_state(spark, data_dir).save(spark, f"{path}/state")
-    return PreprocessState.load(spark, f"{path}/state", ORDER)
+    return PreprocessState.load(spark, f"{path}/state")
 
 
 def prepared_survey(spark: SparkSession, data_dir: str, state: PreprocessState | None = None) -> DataFrame:
@@ -93,7 +92,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     # included) gives them without a de-duplication shuffle.
     state = PreprocessState.fit(SV.survey_table(spark, data_dir), [], S.CATEGORICAL_ANSWERS, strip=False, missing=None)
     state.save(spark, f"{run_dir(spark, 'label_encode')}/codes")
-    return rows.select("response_id", *[state.encoded(c).alias(c) for c in S.CATEGORICAL_ANSWERS])
+    return state.transform(rows, keep=["response_id"])
 
 
 def inverse_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _APP_FOLDER = "creditlens"
+# Raised whenever derived tables or saved models are built differently, so that older ones are not reused.
+STORED_VERSION = "2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,7 +52,7 @@ def input_key(path: str, spark: SparkSession | None = None, tables=()) -> str:
     With ``tables``, the key also covers each table's size and modification time, so
     derived tables and models saved under the key are rebuilt when the input changes.
     """
-    parts = [path.rstrip("/")]
+    parts = [STORED_VERSION, path.rstrip("/")]
     if spark is not None:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()

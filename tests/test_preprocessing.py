@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens.operators import preprocess
 from creditlens.operators.preprocess import PreprocessState
 from creditlens.plans import preprocessing as PP
 from creditlens.plans import reference_sql
@@ -64,15 +65,16 @@ def test_saved_state_reloads_to_same_transform(spark, data_dir, tmp_path):
     state = PP.fit_survey_state(spark, data_dir)
     path = str(tmp_path / "state")
     state.save(spark, path)
-    again = PreprocessState.load(spark, path, PP.ORDER)
-    assert again.means == state.means and again.sds == state.sds and again.codes == state.codes
+    again = PreprocessState.load(spark, path)
+    assert again.means == state.means and again.sds == state.sds and again.sizes == state.sizes
+    assert list(again.sizes) == list(state.sizes) and sorted(again.codes.collect()) == sorted(state.codes.collect())
 
 
 def test_unseen_values_fail_or_get_an_extra_code(spark):
     # Made-up rows: one value the fitted codes never saw.
     fit_rows = spark.createDataFrame([(1, "a"), (2, " b"), (3, None)], "id long, c string")
     state = PreprocessState.fit(fit_rows, [], ["c"], strip=True, missing=None)
-    assert state.codes == {"c": ["a", "b"]}
+    assert sorted(map(tuple, state.codes.collect())) == [("c", "a", 0), ("c", "b", 1)]
     new = spark.createDataFrame([(1, "b"), (2, "zzz"), (3, None)], "id long, c string")
     kept = {r["id"]: r["c"] for r in state.transform(new, keep=["id"], on_unseen="keep").collect()}
     assert kept == {1: 1, 2: 2, 3: None}
@@ -86,3 +88,19 @@ def test_constant_and_all_null_columns(spark):
     state = PreprocessState.fit(df, ["k", "z"], [])
     rows = {r["id"]: (r["k"], r["z"]) for r in state.transform(df, keep=["id"]).collect()}
     assert rows == {1: (0.0, None), 2: (0.0, None), 3: (0.0, None)}
+
+
+@pytest.mark.parametrize("broadcast", [0, 1_000_000])
+def test_codes_of_free_text_answers(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(preprocess, "BROADCAST_CODES", broadcast)
+    # Made-up answers: 300,000 different ones, and as many rows again that all give the same one.
+    answer = F.when(F.col("id") < 300_000, F.hex(F.xxhash64("id"))).otherwise("same")
+    df = spark.range(600_000).select("id", answer.alias("a"), F.when(F.col("id") % 2 == 0, "x").alias("b"))
+    state = PreprocessState.fit(df, [], ["a", "b"])
+    got = state.transform(df, keep=["id"]).toPandas().sort_values("id")
+    texts = df.toPandas().sort_values("id").a
+    codes = {v: i for i, v in enumerate(sorted(set(texts)))}
+    assert len(codes) == 300_001 and got.a.tolist() == [codes[v] for v in texts]
+    assert got.b.tolist() == [1, 0] * 300_000
+    back = state.inverse(state.transform(df, keep=["id"]), keep=["id"]).toPandas().sort_values("id")
+    assert back.a.tolist() == texts.tolist() and set(back.b) == {"x", "missing"}
