@@ -1,4 +1,4 @@
-"""Classifier families and their fitting on Spark MLlib.
+"""Classifier families and their fitting, on Spark MLlib where it has them.
 
 Each family maps the configured parameters of the credit models onto an MLlib
 estimator.  Penalised linear models take ``C`` as in the usual ``0.5 |w|^2 + C * sum of
@@ -17,7 +17,6 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
     RandomForestClassifier,
 )
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.ml.kernel import fit_radial_machine
+from creditlens.ml.network import fit_network
 
 FEATURES_COL = "features"
 ROWS_PER_PARTITION = 200_000
@@ -40,12 +40,15 @@ FAMILIES = (
     "kernel_svm",
 )
 
+# Families that this library fits itself.
+OWN_FITS = {"kernel_svm": fit_radial_machine, "mlp": fit_network}
+
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL, handleInvalid="keep")
 
 
-def estimator(family: str, label: str, n_features: int, n_rows: int | None = None, **params):
+def estimator(family: str, label: str, n_rows: int | None = None, **params):
     """The MLlib estimator of a family with the credit models' default parameters."""
     common = {"featuresCol": FEATURES_COL, "labelCol": label}
     if family == "random_forest":
@@ -73,11 +76,6 @@ def estimator(family: str, label: str, n_features: int, n_rows: int | None = Non
         return LinearSVC(**common, **p)
     if family == "naive_bayes":
         return NaiveBayes(**common, modelType="gaussian", **params)
-    if family == "mlp":
-        hidden = params.pop("hidden", (100,))
-        p = {"layers": [n_features, *hidden, 2], "stepSize": 0.001, "seed": 42, "maxIter": 200, "solver": "l-bfgs"}
-        p.update(params)
-        return MultilayerPerceptronClassifier(**common, **p)
     raise ValueError(f"unknown model family {family}")
 
 
@@ -96,11 +94,11 @@ def fit_pipeline(train: DataFrame, features: Sequence[str], label: str, family:
     data = train.select(*features, F.col(label).cast("double").alias(label))
     data = steady_rows(data).persist()
     try:
-        if family == "kernel_svm":
+        if family in OWN_FITS:
             ready = assembler(features)
-            return PipelineModel([ready, fit_radial_machine(ready.transform(data), label, FEATURES_COL, **params)])
+            return PipelineModel([ready, OWN_FITS[family](ready.transform(data), label, FEATURES_COL, **params)])
         n = data.count() if family in ("logistic_regression", "svm") else None
-        est = estimator(family, label, len(features), n, **params)
+        est = estimator(family, label, n, **params)
         return Pipeline(stages=[assembler(features), est]).fit(data)
     finally:
         data.unpersist()

@@ -106,7 +106,7 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A feed-forward network with one hidden layer of 100 units; test-split scores."""
+    """A feed-forward network with one hidden layer of 100 units, learning rate 0.001; test-split scores."""
     return _train_and_score_test(spark, data_dir, "mlp")
 
 
@@ -171,7 +171,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str, parallelism: int = 4) ->
         .select(*MANIFEST, F.col(LABEL).cast("double").alias(LABEL), "fold")
     )
     data = T.assembler(MANIFEST).transform(T.steady_rows(data)).select(T.FEATURES_COL, LABEL, "fold").persist()
-    rf = T.estimator("random_forest", LABEL, len(MANIFEST))
+    rf = T.estimator("random_forest", LABEL)
     builder = ParamGridBuilder()
     for name, values in RF_GRID.items():
         builder = builder.addGrid(rf.getParam(name), list(values))
