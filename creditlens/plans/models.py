@@ -11,7 +11,9 @@ training again.
 from __future__ import annotations
 
 import logging
+import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -135,8 +137,6 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian naive Bayes on all distinct responses: class priors, means and variances."""
-    import math
-
     bundle = _all_rows_model(spark, data_dir, "naive_bayes")
     nb = T.classifier(bundle.model)
     theta, sigma, pi = nb.theta.toArray(), nb.sigma.toArray(), nb.pi.toArray()
@@ -150,6 +150,8 @@ def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tuning
 
+# Folder of the tuned forest among the saved models.
+TUNED = "tuned_random_forest"
 RF_GRID = {
     "numTrees": (100, 200),
     "maxDepth": (3, 5, 10),
@@ -158,11 +160,18 @@ RF_GRID = {
 }
 
 
+def features_per_split(subset: str, n_features: int) -> int:
+    """How many features a forest draws for each split under a named rule."""
+    return math.ceil(math.sqrt(n_features)) if subset == "sqrt" else max(1, math.ceil(math.log2(n_features)))
+
+
 def grid_search_cv(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Tune the forest over the grid by 3-fold stratified CV accuracy; refit and save the best.
 
     Folds are those of ``stratified_folds`` restricted to the train split.  Candidates are
-    fitted in parallel from driver threads; each fit is itself a distributed job.
+    fitted in parallel from driver threads; each fit is itself a distributed job.  Rules that
+    draw equally many features give equal forests, which are fitted once.  The best forest is saved
+    with its preprocessing and manifest for ``tuned_bundle``.
     """
     rows = training_frame(spark, data_dir).filter(F.col("split") == "train")
     folds = stratified_folds(SV.labelled_ids(spark, data_dir), "response_id", LABEL).select("response_id", "fold")
@@ -170,10 +179,12 @@ def grid_search_cv(spark: SparkSession, data_dir: str, parallelism: int = 4) ->
         rows.join(folds, "response_id")
         .select(*MANIFEST, F.col(LABEL).cast("double").alias(LABEL), "fold")
     )
-    data = T.assembler(MANIFEST).transform(T.steady_rows(data)).select(T.FEATURES_COL, LABEL, "fold").persist()
+    assembler = T.assembler(MANIFEST)
+    data = assembler.transform(T.steady_rows(data)).select(T.FEATURES_COL, LABEL, "fold").persist()
     rf = T.estimator("random_forest", LABEL)
+    drawn = {subset: str(features_per_split(subset, len(MANIFEST))) for subset in RF_GRID["featureSubsetStrategy"]}
     builder = ParamGridBuilder()
-    for name, values in RF_GRID.items():
+    for name, values in (RF_GRID | {"featureSubsetStrategy": sorted(set(drawn.values()))}).items():
         builder = builder.addGrid(rf.getParam(name), list(values))
     grid = builder.build()
     cv = CrossValidator(
@@ -192,19 +203,29 @@ def grid_search_cv(spark: SparkSession, data_dir: str, parallelism: int = 4) ->
     results = []
     for pm, acc in zip(grid, cv_model.avgMetrics):
         named = {p.name: v for p, v in pm.items()}
-        results.append(
-            (int(named["numTrees"]), int(named["maxDepth"]), int(named["minInstancesPerNode"]), named["featureSubsetStrategy"], float(acc))
-        )
+        results += [
+            (int(named["numTrees"]), int(named["maxDepth"]), int(named["minInstancesPerNode"]), subset, float(acc))
+            for subset, n in drawn.items() if n == named["featureSubsetStrategy"]
+        ]
     ranked = sorted(results, key=lambda r: (-r[4], r[0], r[1], r[2], r[3]))
     best = ranked[0]
     log.info("grid search best accuracy %.4f with %s", best[4], best[:4])
-    cv_model.bestModel.write().save(f"{run_dir(spark, 'grid_search_cv')}/best_model")
+    model = PipelineModel([assembler, cv_model.bestModel])
+    ScoringBundle(PP.fit_survey_state(spark, data_dir), MANIFEST, model).save(spark, new_attempt(model_dir(spark, data_dir, TUNED)))
     out = [(*r, i + 1) for i, r in enumerate(ranked)]
     return spark.createDataFrame(
         out, "n_trees int, max_depth int, min_leaf_rows int, feature_subset string, mean_accuracy double, rank int"
     )
 
 
+def tuned_bundle(spark: SparkSession, data_dir: str) -> ScoringBundle:
+    """The saved winner of the grid search; the search runs first if there is none."""
+    base = model_dir(spark, data_dir, TUNED)
+    if committed_attempt(spark, base, "manifest/_SUCCESS") is None:
+        grid_search_cv(spark, data_dir)
+    return ScoringBundle.load(spark, committed_attempt(spark, base, "manifest/_SUCCESS"))
+
+
 # ---------------------------------------------------------------- scoring and evaluation
 
 def score_new_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,12 +255,12 @@ def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the forest bundle, reload it and score the test split with the reloaded copy.
+    """Save a copy of the tuned forest's bundle, reload it and score the test split with the copy.
 
     The result compares both copies per row: ``same`` is true when the reloaded bundle
-    gives the same probability as the in-memory one.
+    gives the same probability as the original.
     """
-    bundle, path = trained_bundle(spark, data_dir, "random_forest")
+    bundle = tuned_bundle(spark, data_dir)
     copy = f"{run_dir(spark, 'persist_model')}/bundle"
     bundle.save(spark, copy)
     reloaded = ScoringBundle.load(spark, copy)

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens import schema as S
+from creditlens.functions.text import strip_ws
 from creditlens.operators import stats
+from creditlens.operators.metrics import auc_of_counts
 from creditlens.operators.preprocess import PreprocessState
 from creditlens.plans import survey as SV
 from creditlens.plans import uploads as UP
 from creditlens.session import committed_attempt, input_key, new_attempt, run_dir, work_dir
+from creditlens.sources.sinks import write_parquet
 
 FEATURES = list(S.ANSWERS)
 
@@ -208,3 +211,29 @@ def select_k_best_mi(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     ranked = sorted(mi, key=lambda r: (-r["mi"], r["feature"]))
     rows = [(r["feature"], float(r["mi"]), i + 1, i < k) for i, r in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, mi double, rank int, selected boolean")
+
+
+def leaking_features(spark: SparkSession, data_dir: str, limit: float = 0.95) -> DataFrame:
+    """Answers that give the label away almost by themselves.
+
+    ``strength`` is how surely the answer alone tells a label-1 response from a label-0 one: the area
+    under the ROC curve in its better direction.  Text counts as the share of label 1
+    among its value's responses.  Responses without the answer are left out.
+    """
+    null_text, null_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    answers = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("number"), null_text.alias("text")) for c in S.NUMERIC_ANSWERS]
+    answers += [F.struct(F.lit(c).alias("feature"), null_number.alias("number"), F.lower(strip_ws(c)).alias("text")) for c in S.CATEGORICAL_ANSWERS]
+    rows = SV.with_label(SV.distinct_survey(spark, data_dir)).select(F.col(S.LABEL_COLUMN).alias("label"), F.inline(F.array(*answers)))
+    values = rows.filter("number IS NOT NULL OR text IS NOT NULL").groupBy("feature", "number", "text").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
+    )
+    score = F.coalesce("number", F.col("pos") / (F.col("pos") + F.col("neg")))
+    # Values of one score count as equal.  Written, as the running totals read the counts several times.
+    counts = values.groupBy("feature", score.alias("score")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    counts = write_parquet(counts, f"{run_dir(spark, 'leaking_features')}/counts")
+    found = auc_of_counts(counts, ["feature"], "score")
+    strength = F.greatest("auc", 1 - F.col("auc"))
+    return spark.createDataFrame([(c,) for c in S.ANSWERS], "feature string").join(found, "feature", "left").select(
+        "feature", F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).cast("bigint").alias("n"), strength.alias("strength"),
+        F.coalesce(strength > limit, F.lit(False)).alias("leaks"),
+    )

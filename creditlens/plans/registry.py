@@ -68,6 +68,8 @@ JOBS = {
     "calibration_by_decile": scores.calibration_by_decile,
     "score_stability_index": scores.score_stability_index,
     "fair_lending_report": scores.fair_lending_report,
+    "version_gain_test": scores.version_gain_test,
+    "calibrate_scores": scores.calibrate_scores,
     # preprocessing and feature selection
     "preprocess_survey": preprocessing.preprocess_survey,
     "fitted_preprocessing_state": preprocessing.fitted_preprocessing_state,
@@ -82,6 +84,7 @@ JOBS = {
     "pair_arithmetic_long": preprocessing.pair_arithmetic_long,
     "drop_target_correlated": preprocessing.drop_target_correlated,
     "top_features": preprocessing.top_features,
+    "leaking_features": preprocessing.leaking_features,
     "select_k_best_mi": preprocessing.select_k_best_mi,
     # models
     "train_random_forest": models.train_random_forest,

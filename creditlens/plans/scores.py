@@ -6,14 +6,20 @@ outcome (``actual``) is known.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens import schema as S
 from creditlens.functions.text import strip_ws
 from creditlens.operators import metrics as M
+from creditlens.operators.calibration import apply_curves, rising_curves
 from creditlens.operators.stats import equal_width_bin
 from creditlens.plans.survey import current_survey
+from creditlens.session import run_dir
+from creditlens.sources.sinks import write_parquet
 from creditlens.sources.tables import read_distinct
 
 VERSION = ["model_name", "model_version"]
@@ -210,3 +216,48 @@ def fair_lending_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_best") > 0, F.col("approval_rate") / F.col("_best")).alias("impact_ratio"),
         F.col("good").alias("n_good"), F.when(F.col("good") > 0, F.col("hits") / F.col("good")).alias("hit_rate"),
     )
+
+
+def two_sided_normal(z: Column) -> Column:
+    """The chance that a standard normal value lies at least as far from 0 as ``z``."""
+
+    @F.pandas_udf("double")
+    def chance(x: pd.Series) -> pd.Series:
+        return x.map(lambda v: math.erfc(abs(v) / math.sqrt(2)), na_action="ignore")
+
+    return chance(z)
+
+
+def version_gain_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a newer version of a model ranks businesses better than an older one, or just by chance.
+
+    One row per pair of versions with two or more test scores of each class.  ``gain`` is the
+    difference of their areas under the ROC curve, ``p_value`` the chance of one at least as large
+    if both ranked equally well.
+    """
+    test = ranking_score(labelled_scores(spark, data_dir, F.col("dataset") == "test"))
+    spread = M.auc_spread(test, VERSION, "actual", "score")
+    # A row per model version; written, as both sides of the join read it.
+    spread = write_parquet(spread, f"{run_dir(spark, 'version_gain_test')}/versions")
+    number = F.regexp_extract("model_version", r"(\d+)", 1).cast("long")
+    older, newer = [
+        spread.select("model_name", F.col("model_version").alias(f"{v}_version"), F.col("auc").alias(f"auc_{v}"), F.col("variance").alias(f"_{v}"), number.alias(f"_n_{v}"))
+        for v in ("older", "newer")
+    ]
+    pairs = older.join(newer, "model_name").filter("_n_older < _n_newer").withColumn("gain", F.col("auc_newer") - F.col("auc_older"))
+    pairs = pairs.withColumn("standard_error", F.sqrt(F.col("_older") + F.col("_newer")))
+    ratio = F.when(F.col("standard_error") > 0, F.col("gain") / F.col("standard_error"))
+    return pairs.select("model_name", "older_version", "newer_version", "auc_older", "auc_newer", "gain", "standard_error", two_sided_normal(ratio).alias("p_value"))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live scores of every model version as probabilities that match how often such businesses repaid.
+
+    The curve of a version is the non-decreasing one closest to the outcomes of its test scores;
+    outcomes of live scores play no part.  A version without test outcomes gives nulls.
+    """
+    score = F.when(F.col("model_name") == "svm", F.col("raw_score")).otherwise(F.col("probability")).cast("double").alias("score")
+    test = ranking_score(labelled_scores(spark, data_dir, F.col("dataset") == "test"))
+    curves = rising_curves(test, VERSION, "score", "actual")
+    live = scores(spark, data_dir, F.col("dataset") == "live").select("score_id", *VERSION, score)
+    return apply_curves(live, curves, VERSION, "score", "calibrated")

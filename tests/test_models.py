@@ -65,8 +65,15 @@ def test_score_new_responses_is_consistent(spark, data_dir):
     assert spread.filter(F.col("d") > 0).count() == 0
 
 
-def test_persisted_model_scores_identically(spark, data_dir):
-    assert MD.persist_model(spark, data_dir).filter(~F.col("same")).count() == 0
+def test_persisted_model_is_the_tuned_one(spark, small_dir):
+    ranked = MD.grid_search_cv(spark, small_dir).orderBy("rank").toPandas()
+    assert len(ranked) == 24 and ranked.mean_accuracy.is_monotonic_decreasing
+    # Both rules draw 4 of 16 features, so every forest stands there twice.
+    assert (ranked.groupby(["n_trees", "max_depth", "min_leaf_rows"]).mean_accuracy.nunique() == 1).all()
+    forest, best = MD.tuned_bundle(spark, small_dir).model.stages[-1], ranked.iloc[0]
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (best.n_trees, best.max_depth, best.min_leaf_rows)
+    scored = MD.persist_model(spark, small_dir)
+    assert scored.count() == MD.test_rows(spark, small_dir).count() and scored.filter(~F.col("same")).count() == 0
 
 
 def test_manifest_matches_reference(spark, data_dir):
