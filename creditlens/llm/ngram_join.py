@@ -108,18 +108,26 @@ def sharing_rows(docs: DataFrame, blocks: int, percent: int = PERCENT, words: in
     of rows does not grow with the documents in a block.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A set that many documents have leaves each task once.
+        sent: set[tuple[int, int]] = set()
         for batch in batches:
             for _, texts in text_steps(batch.column(0), 2_000_000):
                 grams, counts = ngram_sets(texts, words)
+                sig, sig2 = signatures(grams, counts)
+                new = np.zeros(len(counts), bool)
+                for at, both in enumerate(zip(sig.tolist(), sig2.tolist(), strict=True)):
+                    if counts[at] and both not in sent:
+                        sent.add(both)
+                        new[at] = True
+                grams, counts, sig = grams[np.repeat(new, counts)], counts[new], sig[new]
                 if not len(grams):
                     continue
-                sig = signatures(grams, counts)[0]
                 block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-                run = block * np.uint64(len(texts)) + np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
+                run = block * np.uint64(len(sig)) + np.repeat(np.arange(len(sig), dtype=np.uint64), counts)
                 order = np.argsort(run, kind="stable")
                 runs, sizes = np.unique(run[order], return_counts=True)
-                row = (runs % np.uint64(len(texts))).astype(np.int64)
-                of, docs_in = np.unique(runs // np.uint64(len(texts)), return_counts=True)
+                row = (runs % np.uint64(len(sig))).astype(np.int64)
+                of, docs_in = np.unique(runs // np.uint64(len(sig)), return_counts=True)
                 grams_in = np.add.reduceat(sizes, np.cumsum(docs_in) - docs_in)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(of.astype(np.int32)), *(_lists(c[row], docs_in) for c in (sig, counts.astype(np.int32))), _lists(sizes.astype(np.int32), docs_in), _lists(grams[order].view(np.int64), grams_in)],
