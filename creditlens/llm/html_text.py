@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,10 +39,10 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 class Element:
     """One element with its children, which are elements and strings."""
 
-    __slots__ = ("tag", "shown", "start", "children")
+    __slots__ = ("tag", "shown", "start", "span", "children")
 
-    def __init__(self, tag: str, shown: bool = True, start: int = 1) -> None:
-        self.tag, self.shown, self.start = tag, shown, start
+    def __init__(self, tag: str, shown: bool = True, start: int = 1, span: int = 1) -> None:
+        self.tag, self.shown, self.start, self.span = tag, shown, start, span
         self.children: list[Element | str] = []
 
 
@@ -52,6 +53,8 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        # Tag of a hidden element below the deepest level, and how many of that tag are open.
+        self.skipped, self.nested = "", 0
 
     def close_up_to(self, tags: set[str], shields: set[str]) -> None:
         """End the outermost open element of ``tags`` that no element of ``shields`` encloses more closely."""
@@ -65,6 +68,9 @@ class TreeBuilder(HTMLParser):
             del self.open[found:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.skipped:
+            self.nested += tag == self.skipped
+            return
         if tag == "body" and any(e.tag == "head" for e in self.open):
             self.close_up_to({"head"}, set())
         elif tag in BLOCKS | SPACED and self.open[-1].tag == "head":
@@ -76,15 +82,26 @@ class TreeBuilder(HTMLParser):
         given = dict(attrs)
         shown = tag not in HIDDEN and "hidden" not in given and not UNSEEN_STYLE.search(given.get("style") or "")
         start = given.get("start") or ""
-        element = Element(tag, shown, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+        span = given.get("colspan") or ""
+        span = min(max(int(span), 1), 1000) if re.fullmatch(r"[0-9]{1,9}", span) else 1
+        element = Element(tag, shown, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1, span)
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag in VOID:
+            return
+        if len(self.open) < DEEPEST:
             self.open.append(element)
+        elif not shown:
+            self.skipped, self.nested = tag, 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.skipped:
+            self.nested -= tag == self.skipped
+            if not self.nested:
+                self.skipped = ""
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
@@ -93,7 +110,12 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        parent = self.open[-1]
+        if parent.tag in ("pre", "textarea") and not parent.children:
+            # A line break right after the tag belongs to the markup.
+            data = data.removeprefix("\n")
+        if not self.skipped:
+            parent.children.append(data)
 
 
 class Page:
@@ -105,6 +127,8 @@ class Page:
         self.space = False
 
     def text(self, data: str, exact: bool = False) -> None:
+        if not data:
+            return
         words = data if exact else SPACES.sub(" ", data)
         if not exact:
             self.space |= words.startswith(" ")
@@ -121,6 +145,8 @@ class Page:
 
     def line(self, n: int = 1) -> None:
         """End the line, leaving ``n - 1`` empty ones before what follows."""
+        if self.parts and not self.breaks:
+            self.parts[-1] = self.parts[-1].removesuffix("\n")
         self.breaks, self.space = max(self.breaks, n), False
 
     def result(self) -> str:
@@ -129,7 +155,7 @@ class Page:
 
 def table_text(table: Element) -> str:
     """A table's rows as lines, each column padded to its widest cell."""
-    rows: list[list[str]] = []
+    rows: list[list[tuple[str, int, int]]] = []
     around: list[str] = []
     waiting = list(reversed(table.children))
     while waiting:
@@ -140,16 +166,21 @@ def table_text(table: Element) -> str:
             cells = [c for c in node.children if not isinstance(c, str) and c.shown and c.tag in ("td", "th")]
             stray = [c for c in node.children if c not in cells]
             around += [render(Element("div"), [c]) for c in stray]
-            rows.append([" ".join(render(c, c.children).split("\n")) for c in cells])
+            ends = list(accumulate(c.span for c in cells))
+            rows.append([(" ".join(render(c, c.children).split("\n")), end - c.span, c.span) for c, end in zip(cells, ends, strict=True)])
         elif node.shown and node.tag in ("thead", "tbody", "tfoot"):
             waiting += reversed(node.children)
         elif node.shown:
             around.append(render(Element("div"), [node]))
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
+    # A cell over several columns takes their room and widens none.
+    widths = [0] * max((at + span for r in rows for _, at, span in r), default=0)
+    for text, at, span in (cell for r in rows for cell in r):
+        if span == 1:
+            widths[at] = max(widths[at], len(text))
     # A cell of running text would push every other row far to the right.
     widths = [w if w <= 60 else 0 for w in widths]
     lines = [t for t in (" ".join(a.split()) for a in around) if t]
-    lines += ["  ".join(c.ljust(w) for c, w in zip(r, widths, strict=False)).rstrip() for r in rows]
+    lines += ["  ".join(text.ljust(sum(widths[at : at + span]) + 2 * (span - 1)) for text, at, span in r).rstrip() for r in rows]
     return "\n".join(x for x in lines if x)
 
 
@@ -161,7 +192,7 @@ def render(element: Element, children: list[Element | str]) -> str:
         number = parent.start
         for node in nodes:
             if isinstance(node, str):
-                page.text(node, exact and bool(node.strip()))
+                page.text(node, exact)
                 continue
             if not node.shown:
                 continue
