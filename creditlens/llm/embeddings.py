@@ -75,14 +75,15 @@ def near_duplicates(spark, vectors: DataFrame, least: float = 0.93, key: str = "
     Rows ``(key, n_links, component_id, kept)``, one per row of ``vectors``: the number of
     others linked directly, the smallest key reachable by links, and whether that is the
     row's own.  Vectors that are null, zero, or hold a null or non-finite component, and
-    those without a label, link with nothing; neither do vectors of different lengths.
+    those without a label or key, link with nothing; neither do vectors of different lengths.
+    Rows that share a key are one node of a component, but each counts its own vector's links.
 
     Equal vectors are first joined into one with a weight.  Each label's vectors are then
     dealt into tiles, and every pair of tiles is multiplied by a task of its own, which
     returns link counts and connecting edges, never the pairs.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"), F.col(label).alias("label"))
-    usable = finite(F.col("v")) & F.exists("v", lambda x: x != 0) & F.col("label").isNotNull()
+    usable = finite(F.col("v")) & F.exists("v", lambda x: x != 0) & F.col("label").isNotNull() & F.col("id").isNotNull()
     rows = rows.withColumn("class", F.when(usable, F.sha2(F.concat_ws(",", F.col("v").cast("array<string>")), 256)))
     classes = stored(
         spark,
@@ -93,7 +94,7 @@ def near_duplicates(spark, vectors: DataFrame, least: float = 0.93, key: str = "
     sizes = classes.groupBy("label", "d").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
     dealt = classes.join(sizes, ["label", "d"]).withColumn("own", F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int"))
     pairs = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "label", "d", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", "rep", "copies", "v"
+        "label", "d", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", "rep", F.xxhash64("class").alias("code"), "copies", "v"
     )
 
     def run(group: pa.Table) -> pa.Table:
@@ -113,20 +114,20 @@ def near_duplicates(spark, vectors: DataFrame, least: float = 0.93, key: str = "
                 np.add.at(links, j, copies[i])
             low = smallest_reachable(len(rep), i, j)
         some = np.flatnonzero(links)
-        return pa.table({"rep": rep[some], "links": links[some], "low": rep[low[some]]})
+        return pa.table({"rep": rep[some], "code": group.column("code").take(some), "links": links[some], "low": rep[low[some]]})
 
-    found = stored(spark, pairs.groupBy("label", "d", "left", "right").applyInArrow(run, "rep long, links long, low long"), "vector_links")
+    found = stored(spark, pairs.groupBy("label", "d", "left", "right").applyInArrow(run, "rep long, code long, links long, low long"), "vector_links")
     components = connected_components(spark, found.select(F.col("rep").alias("a"), F.col("low").alias("b")))
     reps = (
-        classes.select("label", "class", "rep", "copies")
-        .join(found.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left")
+        classes.select("label", "class", "rep", F.xxhash64("class").alias("code"), "copies")
+        .join(found.groupBy("rep", "code").agg(F.sum("links").alias("links")), ["rep", "code"], "left")
         .join(components.withColumnRenamed("id", "rep"), "rep", "left")
     )
     return rows.select("id", "label", "class").join(reps, ["label", "class"], "left").select(
         F.col("id").alias(key),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("long").alias("n_links"),
         F.coalesce("component_id", "rep", "id").alias("component_id"),
-        (F.col("id") == F.coalesce("component_id", "rep", "id")).alias("kept"),
+        F.coalesce(F.col("id") == F.coalesce("component_id", "rep", "id"), F.lit(True)).alias("kept"),
     )
 
 

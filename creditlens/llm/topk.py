@@ -108,7 +108,8 @@ class BitSlicedIndex:
 def top_k(candidates: DataFrame, queries: DataFrame, k: int, key: str = "id", vector: str = "v", block_rows: int = BLOCK_ROWS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` candidates with the highest inner product for every query.
 
-    Both tables hold ``key`` (long) and ``vector``, an array of integers of one length.
+    Both tables hold ``key`` (long) and ``vector``, an array of integers; a query only meets
+    vectors of its own length.  Rows without a key or with a null or empty vector take no part.
     Rows ``(query_id, rank, key, score)``: ranks start at 1, ties go to the smaller key, and
     a row with the query's own key is left out.  Scores must fit in 64 bits.  Blocks of
     queries meet blocks of rows in tasks of bounded size; each returns its own best ``k``.
@@ -118,8 +119,8 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int, key: str = "id", ve
     dealt = lambda df, n: F.pmod(F.xxhash64(key, vector), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     sides = [
-        df.select(F.col(key).alias("id"), F.col(vector).cast("array<long>").alias("v"), dealt(df, own).alias(a), F.lit(asked).alias("asked"))
-        .withColumn(b, every(other)).select("rows", "queries", "asked", "id", "v")
+        df.where(F.col(key).isNotNull() & (F.size(vector) > 0)).select(F.col(key).alias("id"), F.size(vector).alias("d"), F.col(vector).cast("array<long>").alias("v"), dealt(df, own).alias(a), F.lit(asked).alias("asked"))
+        .withColumn(b, every(other)).select("rows", "queries", "asked", "d", "id", "v")
         for df, own, a, other, b, asked in (
             (candidates, row_blocks, "rows", query_blocks, "queries", False),
             (queries, query_blocks, "queries", row_blocks, "rows", True),
@@ -143,7 +144,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int, key: str = "id", ve
         join = lambda x: np.concatenate(x) if x else np.empty(0, np.int64)
         return pa.table({"query_id": join(of), "id": join(found), "score": join(scores)})
 
-    best = sides[0].unionByName(sides[1]).groupBy("rows", "queries").applyInArrow(run, "query_id long, id long, score long")
+    best = sides[0].unionByName(sides[1]).groupBy("rows", "queries", "d").applyInArrow(run, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
 

@@ -11,6 +11,7 @@ import hashlib
 import re
 import uuid
 import zlib
+from calendar import monthrange
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from creditlens.llm.storage import stored
 
 # Payloads below this many bytes are written again rather than referred to.
 LEAST_REVISIT_BYTES = 100
+# How a gzip member starts, and how many bytes are unpacked at a time.
+GZIP_START, SLICE = b"\x1f\x8b\x08", 1 << 14
 # The fields of a record line, by version, where the archive's own definition line is missing.
 ARC_FIELDS = {
     "1": ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"],
@@ -30,13 +33,26 @@ RECORD = "archive string, offset long, record_id string, kind string, url string
 
 
 def unzipped(data: bytes) -> bytes:
-    """The content of a gzip file of any number of members; other data unchanged."""
-    out = []
-    while data[:2] == b"\x1f\x8b":
+    """The content of a gzip file of any number of members; other data unchanged.
+
+    A damaged member gives what can be read of it, and reading goes on at the next one.
+    """
+    if data[:2] != GZIP_START[:2]:
+        return data
+    out, at = [], 0
+    while at >= 0:
         member = zlib.decompressobj(31)
-        out.append(member.decompress(data))
-        data = member.unused_data
-    return b"".join(out) if out else data
+        place = at
+        try:
+            # Slices keep what a member leaves unread short, however many members follow.
+            while not member.eof and place < len(data):
+                piece = data[place : place + SLICE]
+                out.append(member.decompress(piece))
+                place += len(piece)
+            at = data.find(GZIP_START, place - len(member.unused_data))
+        except zlib.error:
+            at = data.find(GZIP_START, at + 1)
+    return b"".join(out)
 
 
 def http_parts(content: bytes) -> tuple[bytes, dict[str, str], bytes]:
@@ -58,7 +74,8 @@ def iso_date(stamp: str) -> str:
     digits = re.match(r"[0-9]*", stamp)[0][:14]
     year, month, day, hour, minute, second = (int(digits[a:b] or 0) for a, b in ((0, 4), (4, 6), (6, 8), (8, 10), (10, 12), (12, 14)))
     fit = lambda value, low, high: value if low <= value <= high else low
-    return f"{fit(year, 1, 9999):04}-{fit(month, 1, 12):02}-{fit(day, 1, 31):02}T{fit(hour, 0, 23):02}:{fit(minute, 0, 59):02}:{fit(second, 0, 59):02}Z"
+    year, month = fit(year, 1, 9999), fit(month, 1, 12)
+    return f"{year:04}-{month:02}-{fit(day, 1, monthrange(year, month)[1]):02}T{fit(hour, 0, 23):02}:{fit(minute, 0, 59):02}:{fit(second, 0, 59):02}Z"
 
 
 def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:

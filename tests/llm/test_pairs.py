@@ -1,5 +1,6 @@
 """Joins, vector searches, archives and the pipeline against brute force on small made-up rows."""
 
+import gzip
 import re
 from itertools import combinations
 
@@ -45,6 +46,10 @@ def test_near_vectors_equal_brute_force(spark):
         assert {r.vec_id: r.n_links for r in got} == {i: sum(i in p for p in pairs) for i in want}
         assert all(r.kept == (r.vec_id == r.component_id) for r in got)
     assert embeddings.near_duplicates(spark, df.limit(0)).count() == 0
+    # Two vectors share the id 1, and two rows have none.
+    odd = [(None, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [1.0, 0.01], 1)]
+    got = embeddings.near_duplicates(spark, spark.createDataFrame(odd, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, 0, None, True), (None, 0, None, True), (1, 1, 1, True), (1, 0, 1, True), (2, 1, 1, False)], key=str)
 
 
 def test_bounds_hold_near_the_threshold():
@@ -71,6 +76,8 @@ def test_top_k_equals_brute_force(spark, block):
     assert sorted(map(tuple, got)) == sorted(want)
     assert topk.top_k(df.limit(3), df.limit(3), 5).count() == 6
     assert topk.top_k(df.limit(0), df, 5).count() == 0
+    odd = spark.createDataFrame([(None, [1, 2]), (1, None), (2, []), (3, [1, 2]), (4, [3, 4]), (5, [1, 2, 3]), (6, [1, 1, 1])], "id long, v array<long>")
+    assert sorted(map(tuple, topk.top_k(odd, odd, 5).collect())) == [(3, 1, 4, 11), (4, 1, 3, 11), (5, 1, 6, 6), (6, 1, 5, 6)]
 
 
 def ngrams(text):
@@ -124,6 +131,21 @@ def arc(version, records):
     return lines
 
 
+def test_unpacking_goes_on_after_damage():
+    members = [gzip.compress(b"member %d " % i * 50) for i in range(300)]
+    assert warc.unzipped(b"".join(members)) == b"".join(b"member %d " % i * 50 for i in range(300))
+    assert warc.unzipped(b"plain") == b"plain" and warc.unzipped(b"") == b""
+    # Deliberately corrupted: the second member's content is overwritten.
+    members[1] = members[1][:10] + b"\xff" * 12 + members[1][22:]
+    found = warc.unzipped(b"".join(members))
+    assert found.startswith(b"member 0 " * 50) and found.endswith(b"".join(b"member %d " % i * 50 for i in range(2, 300)))
+    assert warc.unzipped(members[0][:-12]).startswith(b"member 0")
+
+
+def test_impossible_dates_are_set_to_their_least():
+    assert warc.iso_date("20240231") == "2024-02-01T00:00:00Z" and warc.iso_date("20240229") == "2024-02-29T00:00:00Z"
+
+
 def test_archives_convert(spark):
     long = "HTTP/1.1 200 OK\r\nX-Id: %d\r\n\r\n" + "WARC/1.0\r\n\r\nsame payload " * 10
     one = arc("1", [("http://a/", "20240203040506", long % 1), ("http://b/", "2023", long % 2), ("http://c/", "99999999", "HTTP/1.0 200 OK\n\ntiny")])
