@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens.ml import train as T
 from creditlens.operators.treeshap import brute_force_shap, forest_shap, trees_from_node_rows
 from creditlens.plans import explain as EX
 from creditlens.plans import models as MD
@@ -65,6 +66,14 @@ def test_score_new_responses_is_consistent(spark, data_dir):
     assert spread.filter(F.col("d") > 0).count() == 0
 
 
+def test_forest_is_the_same_with_places_kept_in_memory(spark, small_dir):
+    rows = T.assembler(MD.MANIFEST).transform(T.steady_rows(MD.training_frame(spark, small_dir).select(*MD.MANIFEST, MD.LABEL)))
+    kept, walked = T.node_memory(300, 10), T.node_memory(10**9, 10)
+    assert kept["cacheNodeIds"] and not walked["cacheNodeIds"]
+    trees = [T.estimator("random_forest", MD.LABEL, numTrees=10, maxDepth=10, **p).fit(rows).toDebugString.split("\n", 1)[1] for p in (kept, walked)]
+    assert trees[0] == trees[1]
+
+
 def test_persisted_model_is_the_tuned_one(spark, small_dir):
     ranked = MD.grid_search_cv(spark, small_dir).orderBy("rank").toPandas()
     assert len(ranked) == 24 and ranked.mean_accuracy.is_monotonic_decreasing
