@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from creditlens.ml.kernel import kernel
+from creditlens.ml.kernel import in_small_partitions, kernel
 from creditlens.plans import models
 
 
@@ -41,3 +41,11 @@ def test_predictions_equal_the_exact_machine(spark, data_dir):
     # The second call scores with the saved machine.
     again = models.train_kernel_svm(spark, data_dir).toPandas()
     assert again.sort_values("response_id").raw_score.tolist() == got.sort_values("response_id").raw_score.tolist()
+
+
+def test_equal_rows_spread_over_small_partitions(spark):
+    # Equal made-up rows in one partition; 10 columns of 8 bytes, at most 8,000 bytes each.
+    data = spark.range(1_000).selectExpr("1.5 AS x").repartition(2, "x")
+    sizes = in_small_partitions(data, 1_000, 10, most=8_000).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 1_000 and max(sizes) <= 150
+    assert in_small_partitions(data, 1_000, 10) is data
