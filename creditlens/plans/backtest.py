@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from creditlens.sources.sinks import write_parquet
 
 MANIFEST = list(S.MODEL_FEATURES)
 LABEL = S.LABEL_COLUMN
+# Months that are fitted at the same time, so that cores don't wait for the short steps of one.
+MONTHS_AT_ONCE = 3
 
 
 def trained_before(spark: SparkSession, rows: DataFrame, month: dt.date, path: str) -> ScoringBundle:
@@ -40,18 +44,25 @@ def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = write_parquet(SV.with_label(SV.distinct_survey(spark, data_dir)).select("response_id", month, LABEL, *S.ANSWERS), f"{out}/rows")
     # One row per month and label, so the calendar bounds this list.
     counts = {(r["month"], r[LABEL]): r["n"] for r in rows.groupBy("month", LABEL).agg(F.count("*").alias("n")).collect()}
-    sizes = []
+    sizes = {}
     for m in sorted({m for m, _ in counts}):
         before = [sum(n for (k, y), n in counts.items() if k < m and y == label) for label in (0, 1)]
         if all(before):
-            bundle = trained_before(spark, rows, m, f"{out}/bundles/{m}")
-            scored = bundle.score(rows.where(F.col("month") == F.lit(m)), keep=["response_id", "month", LABEL])
-            scored.select("response_id", "month", LABEL, "prediction", "probability").write.mode("append").parquet(f"{out}/scores")
-            sizes.append((m, sum(before)))
+            sizes[m] = sum(before)
     if not sizes:
         return spark.createDataFrame([], "month date, n_train bigint, n_test bigint, accuracy double, roc_auc double")
-    scores = spark.read.parquet(f"{out}/scores")
+
+    def score_month(m: dt.date) -> str:
+        bundle = trained_before(spark, rows, m, f"{out}/bundles/{m}")
+        scored = bundle.score(rows.where(F.col("month") == F.lit(m)), keep=["response_id", "month", LABEL])
+        write_parquet(scored.select("response_id", "month", LABEL, "prediction", "probability"), f"{out}/scores/{m}")
+        return f"{out}/scores/{m}"
+
+    # The latest months have the most to learn from, so they come first.
+    with ThreadPool(MONTHS_AT_ONCE) as pool:
+        paths = pool.map(inheritable_thread_target(spark)(score_month), sorted(sizes, reverse=True), chunksize=1)
+    scores = spark.read.parquet(*paths)
     right = scores.groupBy("month").agg(F.count("*").alias("n_test"), F.avg((F.col("prediction") == F.col(LABEL)).cast("double")).alias("accuracy"))
     auc = M.roc_auc(scores, ["month"], LABEL, "probability").select("month", F.col("auc").alias("roc_auc"))
-    trained = spark.createDataFrame(sizes, "month date, n_train bigint")
+    trained = spark.createDataFrame(list(sizes.items()), "month date, n_train bigint")
     return right.join(trained, "month").join(auc, "month", "left").select("month", "n_train", "n_test", "accuracy", "roc_auc")

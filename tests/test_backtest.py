@@ -1,7 +1,11 @@
 """The monthly back-test: counts from SQL, and no month learns from itself or later ones."""
 
+import threading
+
+import pytest
 from pyspark.sql import functions as F
 
+from creditlens.plans import backtest
 from creditlens.plans.backtest import backtest_by_month
 from tests.oracle import sql_rows
 
@@ -22,3 +26,15 @@ def test_later_responses_change_no_earlier_model(spark, small_dir, tmp_path):
     again = {r.month: r for r in backtest_by_month(spark, str(tmp_path)).collect()}
     assert max(again) == month and all(again[m] == got[m] for m in again if m < month)
     assert again[month].n_train == got[month].n_train
+
+
+def test_months_are_fitted_side_by_side(spark, small_dir, monkeypatch):
+    together = threading.Barrier(2, timeout=10)
+
+    def meet(*_):
+        together.wait()
+        raise InterruptedError("two months have met")
+
+    monkeypatch.setattr(backtest, "trained_before", meet)
+    with pytest.raises(InterruptedError):
+        backtest_by_month(spark, small_dir)
