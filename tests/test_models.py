@@ -81,6 +81,7 @@ def test_persisted_model_is_the_tuned_one(spark, small_dir):
     assert (ranked.groupby(["n_trees", "max_depth", "min_leaf_rows"]).mean_accuracy.nunique() == 1).all()
     forest, best = MD.tuned_bundle(spark, small_dir).model.stages[-1], ranked.iloc[0]
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (best.n_trees, best.max_depth, best.min_leaf_rows)
+    assert forest.getCacheNodeIds()
     scored = MD.persist_model(spark, small_dir)
     assert scored.count() == MD.test_rows(spark, small_dir).count() and scored.filter(~F.col("same")).count() == 0
 
