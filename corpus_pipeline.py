@@ -38,15 +38,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Rows are told apart by a number of their own, since ids may repeat or be null.
+    Ids may repeat or be null, so rows are told apart by a hash of all their columns; of rows
+    that are equal in every column one stays.  Only hashes and ids are written, not the texts.
     """
     bound_batches(spark)
-    rows = stored(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
-    groups = ngram_join.jaccard_components(spark, rows.select(F.col("__row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "__row")
-    groups = stored(spark, groups.join(rows.select("__row", "doc_id"), "__row"), "near_copy_groups")
+    rows = docs.withColumn("__row", F.xxhash64(*(x for c in docs.columns for x in (F.col(c).isNull(), F.col(c)))))
+    groups = ngram_join.jaccard_components(spark, rows.select(F.col("__row").alias("doc_id"), "text"))
+    groups = groups.groupBy(F.col("doc_id").alias("__row"), "component_id", "n_shingles").agg(F.count("*").alias("copies"))
+    groups = stored(spark, groups.join(rows.select("__row", "doc_id").distinct(), "__row"), "near_copy_groups")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")).select("first.__row")
-    copies = stored(spark, groups.join(first, "__row", "left_anti").select("__row"), "near_copies")
-    return rows.join(copies, "__row", "left_anti").select(docs.columns)
+    dropped = stored(spark, groups.join(first, "__row", "left_anti").select("__row"), "near_copies")
+    kept = rows.join(dropped, "__row", "left_anti")
+    # Texts without words are nobody's copies, however often they come.
+    repeated = stored(spark, groups.where("copies > 1 and n_shingles > 0").join(first, "__row", "left_semi").select("__row"), "repeated_rows")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "__row", "left_semi").dropDuplicates(docs.columns)
+        kept = kept.join(repeated, "__row", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -122,6 +122,19 @@ def test_null_and_repeated_ids(spark):
     assert sorted(kept, key=str) == sorted([rows[1], rows[3], *rows[4:7]], key=str)
 
 
+def test_near_copies_go_without_writing_the_texts(spark, monkeypatch):
+    written = []
+    stored = corpus_pipeline.stored
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda s, df, name: written.append(df.columns) or stored(s, df, name))
+    # Made-up texts: one row three times, a copy of it with another id, and a text without words twice.
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(5, "a", text)] * 3 + [(7, "b", text), (8, None, "something else entirely, said once and never again"), (9, "c", " "), (9, "c", " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], *rows[4:]], key=str)
+    assert written and not any("text" in columns for columns in written)
+
+
 def arc(version, records):
     fields = " ".join(warc.ARC_FIELDS[version])
     about = f"{version} 0 made-up\n{fields}\n"
